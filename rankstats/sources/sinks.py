@@ -45,13 +45,17 @@ def write_csv_report(
 
 
 def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Save ``df`` as the named catalog table stored at a new ``path``, replacing any table of that name.
+    """Write ``df`` as Parquet at a new ``path`` and make ``name`` the catalog table over it.
 
-    The table is registered over its own folder, so replacing or dropping it later changes the
-    catalog entry only and never deletes files another run may still read.
+    Any earlier table of that name is replaced by re-pointing the name; its files are left alone,
+    so a job may read the old version while writing the new one, and nothing is deleted. Returns
+    a DataFrame reading the written folder.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.read.parquet(path)
 
 
 def drop_tables(spark: SparkSession, *names: str) -> None:
