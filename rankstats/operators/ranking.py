@@ -68,27 +68,36 @@ def index_small(df: DataFrame, order: Sequence[Column], name: str = "idx") -> Da
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
 
 
-def dense_index(
+def ranged_positions(
     df: DataFrame, order: Sequence[Column | str], name: str, work_path: str
-) -> DataFrame:
-    """Number all rows 0, 1, 2, ... in ``order`` without a single-task window.
+) -> tuple[DataFrame, int]:
+    """Number all rows 0, 1, 2, ... in ``order`` without a single-task window; also count them.
 
     The rows are range-partitioned on the order (every range holds rows that sort before those
-    of the next range, and equal keys share a range), written once with their range number, and
-    each row's index is the number of rows in earlier ranges plus its position inside its range.
-    The offsets table has one row per range, so it is broadcast with a known bound. Rows that tie
-    on the whole order get consecutive indexes in an unspecified order.
+    of the next range, and equal keys share a range) and written once with their range number.
+    The per-range row counts, one small row per range, give each range's offset; a row's index
+    is its range's offset plus its position inside the range. Rows that tie on the whole order
+    get consecutive indexes in an unspecified order. Returns the indexed rows and the row count.
     """
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     ranged = materialize(
         df.repartitionByRange(*cols).withColumn("_range", F.spark_partition_id()), work_path
     )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_range").orderBy(*cols)
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
-        .drop("_range", "_offset")
+    sizes = sorted(
+        (r["_range"], r["n"]) for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()
     )
+    offsets, total = [], 0
+    for rng, n in sizes:
+        offsets += [F.lit(rng), F.lit(total)]
+        total += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_range")) if offsets else F.lit(0)
+    inside = Window.partitionBy("_range").orderBy(*cols)
+    indexed = ranged.withColumn(name, (offset + F.row_number().over(inside) - 1).cast("long")).drop("_range")
+    return indexed, total
+
+
+def dense_index(
+    df: DataFrame, order: Sequence[Column | str], name: str, work_path: str
+) -> DataFrame:
+    """Number all rows 0, 1, 2, ... in ``order``; see ``ranged_positions``."""
+    return ranged_positions(df, order, name, work_path)[0]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.text import alpha_words
-from rankstats.operators.ranking import dense_index
+from rankstats.operators.ranking import ranged_positions
 
 # Above this many shards the comparison tree grows large; lines are then matched to their shard
 # with a join on line_id instead.
@@ -38,9 +38,11 @@ def shards_used(total_lines: int, shards: int) -> int:
     return math.ceil(total_lines / shard_size(total_lines, shards)) if total_lines else 0
 
 
-def line_positions(lines: DataFrame, work_path: str, order: str = "line_id") -> DataFrame:
-    """``[order, position]``: every line's 0-based position in ascending ``order``."""
-    return dense_index(lines.select(order), [order], "position", work_path)
+def line_positions(
+    lines: DataFrame, work_path: str, order: str = "line_id"
+) -> tuple[DataFrame, int]:
+    """``[order, position]`` for every line (0-based, ascending ``order``), and the line count."""
+    return ranged_positions(lines.select(order), [order], "position", work_path)
 
 
 def shard_starts(positions: DataFrame, size: int, order: str = "line_id") -> list[int]:
@@ -80,9 +82,8 @@ def assign_shards(
     lines: DataFrame, shards: int, work_path: str, order: str = "line_id"
 ) -> tuple[DataFrame, int, int]:
     """Add a ``shard`` column to ``lines``; also return the line count and the shard size."""
-    total = lines.count()
+    positions, total = line_positions(lines, work_path, order)
     size = shard_size(total, shards)
-    positions = line_positions(lines, work_path, order)
     expected = shards_used(total, shards)
     if expected <= MAX_TREE_SHARDS:
         starts = shard_starts(positions, size, order)

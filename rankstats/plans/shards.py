@@ -125,8 +125,7 @@ def sharding_sweep(
     """
     folder = run_folder(spark, "sharding_sweep")
     lines = read_corpus_lines(spark, data_dir)
-    total = lines.count()
-    positions = line_positions(lines, f"{folder}/positions")
+    positions, total = line_positions(lines, f"{folder}/positions")
     sizes = {n: shard_size(total, n) for n in shard_counts}
     boundary = F.lit(False)
     for size in set(sizes.values()):

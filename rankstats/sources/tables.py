@@ -55,11 +55,24 @@ def _table_path(location: str, name: str, fmt: str) -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than the session has cores.
+
+    A table landed as one small file with one row group is scanned by one task, leaving the
+    other cores idle during tokenizing and parsing. On a large table the scan already yields
+    many tasks and the rows are left where they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    return reader.format(fmt).load(_table_path(location, name, fmt))
+    return spread(reader.format(fmt).load(_table_path(location, name, fmt)))
 
 
 def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
