@@ -19,32 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarize(batches: Iterator[pd.DataFrame], m: int, key: str) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        vc = batch[key].value_counts()
-        counts = counts.add(vc, fill_value=0).astype("int64")
-        if len(counts) > m:
-            counts = _prune(counts, m)
-    if len(counts):
-        yield pd.DataFrame({key: counts.index.astype(str), "count": counts.values.astype("int64")})
-
-
-def _prune(counts: pd.Series, m: int) -> pd.Series:
-    """Keep the ``m`` largest counters, each lowered by the (m+1)-th largest count."""
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = int(ordered.iloc[m])
-    kept = ordered.iloc[:m] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(tokens: DataFrame, m: int, key: str = "word") -> DataFrame:
     """``[key, count]`` estimates from per-task frequent-items summaries, added per key.
 
     Every estimate is at most the true count and at least the true count minus ``N / (m + 1)``,
     ``N`` being the number of tokens; a key missing from the result has a true count of at most
-    ``N / (m + 1)``.
+    ``N / (m + 1)``. The per-task function is self-contained, so executors need only pandas, not
+    this package.
     """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        def prune(counts: pandas.Series) -> pandas.Series:
+            # keep the m largest counters, each lowered by the (m+1)-th largest count
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            kept = ordered.iloc[:m] - int(ordered.iloc[m])
+            return kept[kept > 0]
+
+        counts = pandas.Series(dtype="int64")
+        for batch in batches:
+            counts = counts.add(batch[key].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > m:
+                counts = prune(counts)
+        if len(counts):
+            yield pandas.DataFrame({key: counts.index.astype(str), "count": counts.values.astype("int64")})
+
     schema = f"{key} string, count long"
-    summaries = tokens.select(key).mapInPandas(lambda it: _summarize(it, m, key), schema)
+    summaries = tokens.select(key).mapInPandas(summarize, schema)
     return summaries.groupBy(key).agg(F.sum("count").alias("count"))
