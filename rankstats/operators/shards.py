@@ -5,25 +5,25 @@ line at 0-based position i belongs to shard ``i // size``. Only the last shard m
 and fewer than ``n`` shards result when ``n`` does not divide evenly (four lines cut three ways
 give shards 0, 0, 1, 1).
 
-Positions come from ``dense_index`` over the ``line_id`` column alone, so only 8-byte keys are
-shuffled. The first ``line_id`` of every shard is then a list bounded by ``n``; a line's shard is
-found with a balanced comparison tree over that list, evaluated inside the scan, so the text
-itself is never shuffled to attach shard numbers.
+Positions come from range-partitioned indexing of the ``line_id`` column alone, so only 8-byte
+keys are shuffled. The first ``line_id`` of every shard is then a list bounded by ``n``; a
+line's shard is found by binary search over that list inside the scan, so the text itself is
+never shuffled to attach shard numbers.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.text import alpha_words
 from rankstats.operators.ranking import ranged_positions
 
-# Above this many shards the comparison tree grows large; lines are then matched to their shard
-# with a join on line_id instead.
-MAX_TREE_SHARDS = 1024
+# Largest line_id a double holds exactly; beyond it lines are matched to shards by a join.
+EXACT_DOUBLE_LIMIT = 2**53
 
 
 def shard_size(total_lines: int, shards: int) -> int:
@@ -59,23 +59,21 @@ def shard_starts(positions: DataFrame, size: int, order: str = "line_id") -> lis
     return [r[0] for r in rows]
 
 
-def shard_of(value: Column | str, starts: list[int]) -> Column:
-    """Shard number of an ordered value, given the ascending first values of the shards.
+def shard_of(df: DataFrame, value: str, starts: list[int], name: str = "shard") -> DataFrame:
+    """Add ``name``: the shard of ``value``, given the ascending first values of the shards.
 
-    Built as a balanced tree of comparisons, so each row does about log2(len(starts)) of them.
+    Uses Spark's ``Bucketizer``, a binary search over the split points inside the scan, so the
+    cost per row is about log2(len(starts)) comparisons whatever the shard count. Values are
+    compared as doubles, which is exact for integers below 2**53.
     """
-    v = F.col(value) if isinstance(value, str) else value
-
-    def build(lo: int, hi: int) -> Column:
-        # shards lo..hi-1; starts[lo] <= v is known on this branch
-        if hi - lo == 1:
-            return F.lit(lo).cast("long")
-        mid = (lo + hi) // 2
-        return F.when(v < F.lit(starts[mid]), build(lo, mid)).otherwise(build(mid, hi))
-
-    if not starts:
-        return F.lit(None).cast("long")
-    return F.when(v >= F.lit(starts[0]), build(0, len(starts)))
+    if len(starts) < 2:
+        first = F.col(value) >= F.lit(starts[0]) if starts else F.lit(False)
+        return df.withColumn(name, F.when(first, F.lit(0)).cast("long"))
+    splits = [float("-inf")] + [float(x) for x in starts[1:]] + [float("inf")]
+    value_col, bucket_col = f"_{name}_value", f"_{name}_bucket"
+    bucketizer = Bucketizer(splits=splits, inputCol=value_col, outputCol=bucket_col)
+    bucketed = bucketizer.transform(df.withColumn(value_col, F.col(value).cast("double")))
+    return bucketed.withColumn(name, F.col(bucket_col).cast("long")).drop(value_col, bucket_col)
 
 
 def assign_shards(
@@ -85,14 +83,14 @@ def assign_shards(
     positions, total = line_positions(lines, work_path, order)
     size = shard_size(total, shards)
     expected = shards_used(total, shards)
-    if expected <= MAX_TREE_SHARDS:
-        starts = shard_starts(positions, size, order)
-        if len(starts) != expected:
-            raise RuntimeError(
-                f"found {len(starts)} shard starts for {total} lines in shards of {size}, "
-                f"expected {expected}"
-            )
-        return lines.withColumn("shard", shard_of(order, starts)), total, size
+    starts = shard_starts(positions, size, order)
+    if len(starts) != expected:
+        raise RuntimeError(
+            f"found {len(starts)} shard starts for {total} lines in shards of {size}, "
+            f"expected {expected}"
+        )
+    if not starts or max(abs(starts[0]), abs(starts[-1])) < EXACT_DOUBLE_LIMIT:
+        return shard_of(lines, order, starts), total, size
     by_line = positions.select(order, (F.col("position") / F.lit(size)).cast("long").alias("shard"))
     return lines.join(by_line, order, "left"), total, size
 

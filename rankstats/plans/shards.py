@@ -8,7 +8,7 @@ per-shard counts are merged before ranking, so the sharded top k equals the dire
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.operators.ranking import by_count_then_key, top_k_by_count, top_k_per_group
@@ -134,7 +134,7 @@ def sharding_sweep(
     start_ids = [r["line_id"] for r in starts]
     start_pos = [r["position"] for r in starts]
     pieces = materialize(
-        shard_tallies(lines.withColumn("shard", shard_of("line_id", start_ids))),
+        shard_tallies(shard_of(lines, "line_id", start_ids)),
         f"{folder}/pieces",
     ).withColumnRenamed("shard", "piece")
     piece_map = spark.createDataFrame(
@@ -145,55 +145,31 @@ def sharding_sweep(
         F.sum("count").alias("count")
     )
     per_shard = materialize(per_shard, f"{folder}/per_shard")
-    lines_check = (
-        per_shard.filter(F.col("word").isNull())
+    lines_check = {
+        r["shards"]: (r["shard_lines"], r["shards_found"])
+        for r in per_shard.filter(F.col("word").isNull())
         .groupBy("shards")
         .agg(F.sum("count").alias("shard_lines"), F.count(F.lit(1)).alias("shards_found"))
-    )
+        .collect()
+    }
     merged = per_shard.filter(F.col("word").isNotNull()).groupBy("shards", "word").agg(
         F.sum("count").alias("count")
     )
     kmax = max(ks)
-    sharded_top = top_k_per_group(merged, "shards", kmax, by_count_then_key())
-    direct_top = top_k_by_count(word_count(spark, data_dir), kmax).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*by_count_then_key())).cast("int")
-    )
-    grid = spark.createDataFrame([(k, n) for k in ks for n in shard_counts], "k int, shards int")
-    a = sharded_top.alias("a")
-    d = direct_top.alias("d")
-    pairs = grid.join(F.broadcast(a), "shards").filter(F.col("a.rank") <= F.col("k"))
-    compared = pairs.join(
-        F.broadcast(d),
-        (F.col("d.word") == F.col("a.word")) & (F.col("d.count") == F.col("a.count")) & (F.col("d.rank") <= F.col("k")),
-        "left",
-    )
-    agreement = compared.groupBy("k", "shards").agg(
-        F.count(F.lit(1)).alias("sharded_rows"), F.count("d.word").alias("agreeing_rows")
-    )
-    direct_rows = grid.join(F.broadcast(d), F.col("d.rank") <= F.col("k")).groupBy("k", "shards").agg(
-        F.count(F.lit(1)).alias("direct_rows")
-    )
-    geometry = spark.createDataFrame(
-        [(n, sizes[n], shards_used(total, n)) for n in shard_counts],
-        "shards int, lines_per_shard long, shards_used long",
-    )
-    return (
-        grid.join(geometry, "shards")
-        .join(agreement, ["k", "shards"], "left")
-        .join(direct_rows, ["k", "shards"], "left")
-        .join(lines_check, "shards", "left")
-        .select(
-            "k",
-            "shards",
-            "lines_per_shard",
-            "shards_used",
-            (
-                (F.coalesce("sharded_rows", F.lit(0)) == F.coalesce("direct_rows", F.lit(0)))
-                & (F.coalesce("agreeing_rows", F.lit(0)) == F.coalesce("sharded_rows", F.lit(0)))
-                & (F.col("shard_lines") == F.lit(total))
-                & (F.col("shards_found") == F.col("shards_used"))
-            ).alias("matches"),
-        )
+    # Both ranked lists are bounded by the grid: at most kmax rows per shard count, and kmax.
+    sharded_top = {}
+    for r in top_k_per_group(merged, "shards", kmax, by_count_then_key()).collect():
+        sharded_top.setdefault(r["shards"], []).append((r["rank"], r["word"], r["count"]))
+    direct_top = [(r["word"], r["count"]) for r in top_k_by_count(word_count(spark, data_dir), kmax).collect()]
+    rows = []
+    for k in ks:
+        for n in shard_counts:
+            ranked = sorted(sharded_top.get(n, []))
+            same = {(w, c) for rank, w, c in ranked if rank <= k} == set(direct_top[:k])
+            lines_ok = lines_check.get(n) == (total, shards_used(total, n))
+            rows.append((k, n, sizes[n], shards_used(total, n), same and lines_ok))
+    return spark.createDataFrame(
+        rows, "k int, shards int, lines_per_shard long, shards_used long, matches boolean"
     )
 
 
