@@ -102,7 +102,7 @@ def read_text_files(spark: SparkSession, path: str, whole_file: bool = False) ->
     ``whole_file=True`` keeps a file in one row and cannot be split, so it is only for small files.
     Line feeds end lines; a carriage return before one stays in the text, like any other byte.
     """
-    df = spark.read.option("wholetext", whole_file).option("lineSep", "\n").text(path)
+    df = spark.read.text(path, wholetext=whole_file, lineSep=None if whole_file else "\n")
     return df.select(F.col("_metadata.file_path").alias("corpus"), F.col("value").alias("text"))
 
 
@@ -139,5 +139,5 @@ def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> Dat
 
 def read_count_pair_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files of count pair lines as rows of ``reducer_file, line``."""
-    df = spark.read.option("lineSep", "\n").text(path)
+    df = spark.read.text(path, lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("reducer_file"), F.col("value").alias("line"))
