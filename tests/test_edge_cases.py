@@ -97,6 +97,7 @@ def test_odd_lines(spark, odd_text_dir):
 @pytest.fixture(scope="module")
 def ratings_dir(spark, scratch):
     folder = f"{scratch}/edge-ratings"
+    # made-up reviews and catalog rows for the test
     reviews = []
 
     def add(movie, ratings):
@@ -154,6 +155,7 @@ def test_report_file_quotes(spark, ratings_dir):
 @pytest.fixture(scope="module")
 def pairs_dir(spark, scratch):
     folder = f"{scratch}/edge-pairs"
+    # made-up stored count lines, valid and malformed, for the test
     lines = [
         ("part-0", '"the"\t5'),
         ("part-1", '"the"\t+7 \r'),

@@ -1,4 +1,4 @@
-"""Streaming jobs: after landing files in two rounds with a restart in between, each job's final
+"""Streaming jobs: after landing files in two waves with a restart in between, each job's final
 result equals the batch job over all rows."""
 
 from __future__ import annotations
@@ -17,25 +17,25 @@ from rankstats.streaming import reviews as S
 from tests.conftest import assert_same_rows, rows_of_spark, table_dir
 
 
-def land(spark, source: str, table: str, landing: str, parts: int, round_no: int) -> None:
-    """Write one round of a table's rows into the landing folder as several files."""
+def land(spark, source: str, table: str, landing: str, parts: int, wave: int) -> None:
+    """Write one wave of a table's rows into the landing folder as several files."""
     reader = read_reviews if table == "reviews" else read_corpus_lines
     rows = reader(spark, table_dir(source))
-    half = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == round_no
-    rows.filter(half).repartition(parts).write.parquet(f"{landing}/round{round_no}")
+    half = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == wave
+    rows.filter(half).repartition(parts).write.parquet(f"{landing}/wave{wave}")
 
 
-def two_rounds(spark, scratch, name, job, table, **kw):
+def two_waves(spark, scratch, name, job, table, **kw):
     landing = f"{scratch}/landing-{name}"
     work = f"{scratch}/work-{name}"
     land(spark, "odd", table, landing, 3, 0)
-    job(spark, f"{landing}/round0", work_dir=work, pattern="*.parquet", max_files_per_trigger=1, **kw)
+    job(spark, f"{landing}/wave0", work_dir=work, pattern="*.parquet", max_files_per_trigger=1, **kw)
     land(spark, "odd", table, landing, 3, 1)
-    # the second round lands next to the first; the restarted query must read only the new files
-    files = [f for f in os.listdir(f"{landing}/round1") if f.endswith(".parquet")]
+    # the second wave lands next to the first; the restarted query must read only the new files
+    files = [f for f in os.listdir(f"{landing}/wave1") if f.endswith(".parquet")]
     for f in files:
-        os.link(f"{landing}/round1/{f}", f"{landing}/round0/r1-{f}")
-    return job(spark, f"{landing}/round0", work_dir=work, pattern="*.parquet", max_files_per_trigger=2, **kw)
+        os.link(f"{landing}/wave1/{f}", f"{landing}/wave0/r1-{f}")
+    return job(spark, f"{landing}/wave0", work_dir=work, pattern="*.parquet", max_files_per_trigger=2, **kw)
 
 
 @pytest.mark.parametrize(
@@ -50,7 +50,7 @@ def two_rounds(spark, scratch, name, job, table, **kw):
     ],
 )
 def test_stream_equals_batch(spark, scratch, name, job, batch, table):
-    got = rows_of_spark(two_rounds(spark, scratch, name, job, table))
+    got = rows_of_spark(two_waves(spark, scratch, name, job, table))
     odd = table_dir("odd")
     if batch is not None:
         want = rows_of_spark(batch(spark, odd))
