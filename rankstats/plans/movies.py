@@ -160,7 +160,9 @@ def rating_reports(
     best = above_thresholds(stats.filter(F.col("movie_id").isNotNull()), count_above, avg_above).select(
         F.lit("top_rated").alias("report"), "movie_id", "avg_rating", "count"
     )
-    rows = enrich(most.unionByName(best), _movies(spark, data_dir))
+    # The candidate rows are written once, so indexing them (which samples its input) does not
+    # read the catalog a second time.
+    rows = materialize(enrich(most.unionByName(best), _movies(spark, data_dir)), f"{folder}/rows")
     measure = F.when(F.col("report") == "most_reviewed", F.col("count").cast("double")).otherwise(
         F.col("avg_rating")
     )
