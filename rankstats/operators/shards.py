@@ -50,13 +50,8 @@ def shard_starts(positions: DataFrame, size: int, order: str = "line_id") -> lis
 
     The list has one entry per non-empty shard, so its length is bounded by the shard count.
     """
-    rows = (
-        positions.filter(F.col("position") % size == 0)
-        .select(order)
-        .orderBy(order)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    rows = positions.filter(F.col("position") % size == 0).select(order).collect()
+    return sorted(r[0] for r in rows)
 
 
 def shard_of(df: DataFrame, value: str, starts: list[int], name: str = "shard") -> DataFrame:

@@ -130,7 +130,7 @@ def sharding_sweep(
     boundary = F.lit(False)
     for size in set(sizes.values()):
         boundary = boundary | (F.col("position") % size == 0)
-    starts = positions.filter(boundary).select("line_id", "position").orderBy("line_id").collect()
+    starts = sorted(positions.filter(boundary).select("line_id", "position").collect())
     start_ids = [r["line_id"] for r in starts]
     start_pos = [r["position"] for r in starts]
     pieces = materialize(
