@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 # carriage return.
 WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 
+# Patterns end in \z, the true end of the text: Java's $ would also match before a final line
+# terminator such as U+2028, which is not white space here.
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Epoch seconds as plain digits, and the calendar form 'YYYY-MM-DD HH:MM:SS'.
-EPOCH_SECONDS_PATTERN = r"^[0-9]{1,12}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EPOCH_SECONDS_PATTERN = r"^[0-9]{1,12}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

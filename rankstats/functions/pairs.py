@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankstats.functions.fields import WHITESPACE_CHARS
 
 # An optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ ALPHA_WORD_PATTERN = "[A-Za-z]+"
 # One white-space character: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE_PATTERN = "[ \\t\\n\\x0B\\f\\r]"
 # A text made only of white-space characters (or empty).
-BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r]*$"
+BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r]*\\z"
 # Any character above U+007F.
 NON_ASCII_PATTERN = "[^\\x00-\\x7F]"
 

@@ -209,7 +209,7 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(alpha_words("text")).alias("words"),
         F.size(toks).alias("tokens"),
         F.size(F.filter(toks, lambda t: t == "")).alias("empty_tokens"),
-        F.size(F.filter(toks, lambda t: t.rlike("^[A-Za-z]+$"))).alias("plain_tokens"),
+        F.size(F.filter(toks, lambda t: t.rlike("^[A-Za-z]+\\z"))).alias("plain_tokens"),
         F.size(F.filter(toks, lambda t: has_non_ascii(t))).alias("non_ascii_tokens"),
     )
     all_corpora = read_corpus_lines(spark, data_dir).select("corpus").distinct()
