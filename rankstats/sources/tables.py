@@ -55,24 +55,33 @@ def _table_path(location: str, name: str, fmt: str) -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
+# Most tasks a spread input is cut into. A file small enough to be scanned by a handful of tasks
+# gains little from more, and a round-robin split into a fixed count is never coalesced later.
+MAX_SPREAD_TASKS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than the session has cores.
+    """Spread rows over more tasks when the scan yields fewer tasks than the session has cores.
 
-    A table landed as one small file with one row group is scanned by one task, leaving the
-    other cores idle during tokenizing and parsing. On a large table the scan already yields
-    many tasks and the rows are left where they are, so no shuffle is added.
+    A fact table landed as one small file with one row group is scanned by one task, leaving the
+    other cores idle during tokenizing and parsing. Large tables already scan as many tasks and
+    are left where they are, so no shuffle is added there. Used for the fact tables only;
+    dimension tables stay as scanned.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
-def _read(spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
+def _read(
+    spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str, fact: bool = True
+) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    return spread(reader.format(fmt).load(_table_path(location, name, fmt)))
+    df = reader.format(fmt).load(_table_path(location, name, fmt))
+    return spread(df) if fact else df
 
 
 def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -82,7 +91,7 @@ def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> Da
 
 def read_movies(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """The movie catalog as delivered."""
-    return _read(spark, location, "movies", MOVIES_SCHEMA, fmt)
+    return _read(spark, location, "movies", MOVIES_SCHEMA, fmt, fact=False)
 
 
 def read_corpus_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
