@@ -46,6 +46,23 @@ def write_csv_report(
     write_single_text_file(lines, "line_no", "line", path, replace)
 
 
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry ``name`` if it is an external table or a view.
+
+    Dropping an external table leaves its files in place. A managed table owns its files, so
+    replacing one would delete data this library did not write; that is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another table name")
+    if kind == "TEMPORARY":
+        spark.catalog.dropTempView(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and make ``name`` the catalog table over it.
 
@@ -55,7 +72,7 @@ def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _unregister(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.read.parquet(path)
 
@@ -69,7 +86,7 @@ def save_bucketed_table(
     shuffle of its side. Any earlier table of that name is unregistered first; its files stay.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _unregister(spark, name)
     (
         df.write.mode("errorifexists")
         .format("parquet")
@@ -82,6 +99,6 @@ def save_bucketed_table(
 
 
 def drop_tables(spark: SparkSession, *names: str) -> None:
-    """Drop the named catalog tables if they exist."""
+    """Unregister the named external tables or views if they exist; their files stay."""
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _unregister(spark, name)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rankstats.plans import corpus as C
@@ -71,3 +73,17 @@ def test_exported_pairs_read_back_exactly(spark, scratch):
     assert back.filter(~F.col("valid")).count() == 0
     assert {(r["word"], r["count"]) for r in back.select("word", "count").collect()} == exported
     assert sum(c for _, c in exported) == C.word_count(spark, table_dir("odd")).agg(F.sum("count")).first()[0]
+
+
+def test_tables_replace_external_only(spark, scratch):
+    from rankstats.sources.sinks import save_table
+
+    df = spark.range(3).toDF("n")
+    first = save_table(df, "replace_check", f"{scratch}/replace_check/v1")
+    second = save_table(df.filter("n > 0"), "replace_check", f"{scratch}/replace_check/v2")
+    assert spark.table("replace_check").count() == 2
+    assert first.count() == 3 and second.count() == 2
+    spark.range(1).write.saveAsTable("managed_check")
+    with pytest.raises(ValueError):
+        save_table(df, "managed_check", f"{scratch}/managed_check")
+    assert spark.table("managed_check").count() == 1
