@@ -63,10 +63,10 @@ MAX_SPREAD_TASKS = 64
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over more tasks when the scan yields fewer tasks than the session has cores.
 
-    A fact table landed as one small file with one row group is scanned by one task, leaving the
-    other cores idle during tokenizing and parsing. Large tables already scan as many tasks and
-    are left where they are, so no shuffle is added there. Used for the fact tables only;
-    dimension tables stay as scanned.
+    A table landed as one small file with one row group is scanned by one task, leaving the
+    other cores idle during tokenizing and parsing; after the split, adaptive execution also has
+    runtime sizes for the join choice. Large tables already scan as many tasks and are left where
+    they are, so no shuffle is added there.
     """
     cores = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
     if df.rdd.getNumPartitions() < cores:
@@ -74,14 +74,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _read(
-    spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str, fact: bool = True
-) -> DataFrame:
+def _read(spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    df = reader.format(fmt).load(_table_path(location, name, fmt))
-    return spread(df) if fact else df
+    return spread(reader.format(fmt).load(_table_path(location, name, fmt)))
 
 
 def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -91,7 +88,7 @@ def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> Da
 
 def read_movies(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """The movie catalog as delivered."""
-    return _read(spark, location, "movies", MOVIES_SCHEMA, fmt, fact=False)
+    return _read(spark, location, "movies", MOVIES_SCHEMA, fmt)
 
 
 def read_corpus_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
