@@ -89,3 +89,25 @@ def test_live_reports_equal_batch(spark, scratch):
     assert_same_rows(rows_of_spark(most), rows_of_spark(M.most_reviewed(spark, odd)))
     top = S.stream_top_rated(spark, odd)
     assert_same_rows(rows_of_spark(top), rows_of_spark(M.top_rated(spark, odd)))
+
+
+@pytest.mark.parametrize(
+    "name,job,batch",
+    [("most", S.stream_most_reviewed, M.most_reviewed), ("top", S.stream_top_rated, M.top_rated)],
+)
+def test_live_reports_survive_restart(spark, scratch, name, job, batch):
+    landing = f"{scratch}/landing-live-{name}"
+    work = f"{scratch}/work-live-{name}"
+    odd = table_dir("odd")
+    spark.read.parquet(f"{odd}/movies.parquet").write.parquet(f"{landing}/feed/movies.parquet")
+    land(spark, "odd", "reviews", landing, 3, 0)
+    for f in os.listdir(f"{landing}/wave0"):
+        if f.endswith(".parquet"):
+            os.link(f"{landing}/wave0/{f}", f"{landing}/feed/w0-{f}")
+    job(spark, f"{landing}/feed", work_dir=work, pattern="w*-part-*.parquet", max_files_per_trigger=1)
+    land(spark, "odd", "reviews", landing, 3, 1)
+    for f in os.listdir(f"{landing}/wave1"):
+        if f.endswith(".parquet"):
+            os.link(f"{landing}/wave1/{f}", f"{landing}/feed/w1-{f}")
+    got = job(spark, f"{landing}/feed", work_dir=work, pattern="w*-part-*.parquet", max_files_per_trigger=2)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(batch(spark, odd)))
