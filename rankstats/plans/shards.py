@@ -22,7 +22,7 @@ from rankstats.operators.shards import (
     shard_tallies,
     shards_used,
 )
-from rankstats.operators.words import count_tokens, merge_counts
+from rankstats.operators.words import merge_counts
 from rankstats.plans.corpus import WORD_COUNT_SQL, word_count
 from rankstats.sources.storage import materialize, run_folder
 from rankstats.sources.tables import read_corpus_lines
