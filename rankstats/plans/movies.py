@@ -72,15 +72,17 @@ def top_rated_rows(
 
 def most_reviewed(
     spark: SparkSession, data_dir: str, k: int = 10, out_path: str | None = None,
-    replace: bool = False,
+    replace: bool = False, movies_dir: str | None = None,
 ) -> DataFrame:
     """The ``k`` most reviewed movies with title and genres, as an indexed report.
 
-    Also writes the report as one CSV file (see ``report_lines``). Columns:
+    Reviews are read from ``data_dir`` and the catalog from ``movies_dir`` (default: the same
+    folder). Also writes the report as one CSV file (see ``report_lines``). Columns:
     ``idx, movie_id, count, title, genres``.
     """
     folder = run_folder(spark, "most_reviewed")
-    result = materialize(most_reviewed_rows(_reviews(spark, data_dir), _movies(spark, data_dir), k), f"{folder}/result")
+    movies = _movies(spark, movies_dir or data_dir)
+    result = materialize(most_reviewed_rows(_reviews(spark, data_dir), movies, k), f"{folder}/result")
     write_csv_report(most_reviewed_lines(result), out_path or f"{folder}/report.csv", replace)
     return result
 
@@ -116,17 +118,17 @@ def most_reviewed_csv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def top_rated(
     spark: SparkSession, data_dir: str, count_above: int = 10, avg_above: float = 4.0,
-    out_path: str | None = None, replace: bool = False,
+    out_path: str | None = None, replace: bool = False, movies_dir: str | None = None,
 ) -> DataFrame:
     """Every movie with more than 10 reviews and a mean above 4.0, best first, as a report.
 
-    Also writes the report as one CSV file. Columns:
+    Reviews are read from ``data_dir`` and the catalog from ``movies_dir`` (default: the same
+    folder). Also writes the report as one CSV file. Columns:
     ``idx, movie_id, avg_rating, count, title, genres``.
     """
     folder = run_folder(spark, "top_rated")
-    rows = top_rated_rows(
-        _reviews(spark, data_dir), _movies(spark, data_dir), f"{folder}/ranges", count_above, avg_above
-    )
+    movies = _movies(spark, movies_dir or data_dir)
+    rows = top_rated_rows(_reviews(spark, data_dir), movies, f"{folder}/ranges", count_above, avg_above)
     result = materialize(rows, f"{folder}/result")
     write_csv_report(top_rated_lines(result), out_path or f"{folder}/report.csv", replace)
     return result
@@ -143,14 +145,16 @@ def top_rated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_reports(
     spark: SparkSession, data_dir: str, k: int = 10, count_above: int = 10, avg_above: float = 4.0,
-    out_dir: str | None = None, replace: bool = False,
+    out_dir: str | None = None, replace: bool = False, movies_dir: str | None = None,
 ) -> DataFrame:
     """Both reports from one pass over the reviews and one over the catalog.
 
     Columns: ``report, idx, movie_id, avg_rating, count, title, genres``; ``report`` is
     ``most_reviewed`` or ``top_rated`` and ``avg_rating`` is null in most-reviewed rows. The
     per-movie statistics are aggregated once and written, both candidate lists come from them,
-    one join attaches the catalog, and each report is then written as its own CSV file.
+    one join attaches the catalog, and each report is then written as its own CSV file. The
+    session carries the cluster to run on; reviews are read from ``data_dir`` and the catalog
+    from ``movies_dir`` (default: the same folder).
     """
     folder = run_folder(spark, "rating_reports")
     stats = materialize(movie_stats(_reviews(spark, data_dir)), f"{folder}/stats")
@@ -162,7 +166,7 @@ def rating_reports(
     )
     # The candidate rows are written once, so indexing them (which samples its input) does not
     # read the catalog a second time.
-    rows = materialize(enrich(most.unionByName(best), _movies(spark, data_dir)), f"{folder}/rows")
+    rows = materialize(enrich(most.unionByName(best), _movies(spark, movies_dir or data_dir)), f"{folder}/rows")
     measure = F.when(F.col("report") == "most_reviewed", F.col("count").cast("double")).otherwise(
         F.col("avg_rating")
     )

@@ -177,3 +177,15 @@ def test_count_pairs(spark, pairs_dir):
     assert merged == {"the": 18, "": 4, "a\\b": 2}
     rejects = sorted((r["line"], r["reason"]) for r in P.count_pairs_rejects(spark, pairs_dir).collect())
     assert rejects == sorted([('"x"\t12x', "count"), ('"y"\t1\t1', "fields"), ("", "fields"), ('"z"', "fields")])
+
+
+def test_reports_take_separate_locations(spark, ratings_dir, scratch):
+    movies_only = f"{scratch}/edge-catalog"
+    spark.read.parquet(f"{ratings_dir}/movies.parquet").write.parquet(f"{movies_only}/movies.parquet")
+    reviews_only = f"{scratch}/edge-reviews"
+    spark.read.parquet(f"{ratings_dir}/reviews.parquet").write.parquet(f"{reviews_only}/reviews.parquet")
+    rows = M.rating_reports(spark, reviews_only, movies_dir=movies_only).collect()
+    assert sorted((r["report"], r["idx"], r["movie_id"]) for r in rows) == [
+        ("most_reviewed", 0, "3"), ("most_reviewed", 1, "1"), ("most_reviewed", 2, "4"), ("most_reviewed", 3, "2"),
+        ("top_rated", 0, "4"), ("top_rated", 1, "1"),
+    ]
