@@ -462,11 +462,21 @@ FROM ({WORD_COUNT_SQL}) WHERE length(word) > 6 ORDER BY count DESC, word LIMIT 1
 def word_count_pairs_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Every word with its count and a ``"word"<TAB>count`` line, written for later merging."""
+    """Every word with its count and a ``"word"<TAB>count`` line, written for later merging.
+
+    The lines are written once; the result is read back from the written folder and parsed,
+    so it shows exactly what a later merge will read.
+    """
+    path = out_dir or f"{run_folder(spark, 'word_count_pairs_export')}/lines"
     counts = word_count(spark, data_dir).withColumn("line", quoted_pair_line("word", "count"))
-    result = materialize(counts, f"{run_folder(spark, 'word_count_pairs_export')}/result")
-    _write_pairs(result, "word_count_pairs_export", out_dir, replace)
-    return result
+    write_text_lines(counts, "line", path, replace)
+    written = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    fields = F.split("line", "\t", 2)
+    return written.select(
+        F.replace(F.get(fields, 0), F.lit('"'), F.lit("")).alias("word"),
+        F.get(fields, 1).cast("long").alias("count"),
+        "line",
+    )
 
 
 WORD_COUNT_PAIRS_EXPORT_SQL = f"""
