@@ -38,3 +38,12 @@ def csv_field(value: Column | str) -> Column:
 def csv_line(*values: Column | str) -> Column:
     """A CSV line made of the given fields, separated by commas."""
     return F.concat_ws(",", *[csv_field(v) for v in values])
+
+
+def power_of_two_band(n: Column | str) -> Column:
+    """The largest power of two not above a positive count: 1, 2, 4, 8, ...
+
+    Computed from the number of the count's binary digits; powers of two are exact doubles, so
+    the result is exact for every 64-bit count.
+    """
+    return F.pow(F.lit(2.0), F.length(F.bin(_col(n))) - 1).cast("long")

@@ -8,10 +8,10 @@ ascending code-point order, so results never depend on row order or file layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.formats import pair_line, quoted_pair_line
+from rankstats.functions.formats import pair_line, power_of_two_band, quoted_pair_line
 from rankstats.functions.text import alpha_words, has_non_ascii, is_blank, whitespace_tokens
 from rankstats.operators.ranking import (
     by_count_then_key,
@@ -599,3 +599,34 @@ VOCABULARY_BY_WORD_SQL = f"""
 SELECT (row_number() OVER (ORDER BY word) - 1)::BIGINT AS idx, word, count
 FROM ({WORD_COUNT_WHITESPACE_SQL})
 """
+
+
+def word_frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's frequency profile: distinct words per power-of-two band of their count.
+
+    Columns: ``min_count, max_count`` (the band, 1-1, 2-3, 4-7, ...), ``words`` (distinct
+    alphabetic words whose count is in the band), ``occurrences`` (their total count) and
+    ``share`` (of all word occurrences). A Zipf-like corpus shows a few words in the top bands
+    holding a large share, and most of the vocabulary in the lowest.
+    """
+    counts = word_count(spark, data_dir)
+    bands = counts.groupBy(power_of_two_band("count").alias("min_count")).agg(
+        F.count(F.lit(1)).alias("words"), F.sum("count").alias("occurrences")
+    )
+    total = F.sum("occurrences").over(Window.partitionBy())
+    return bands.select(
+        "min_count",
+        (F.col("min_count") * 2 - 1).alias("max_count"),
+        "words",
+        "occurrences",
+        (F.col("occurrences") / total).alias("share"),
+    )
+
+
+WORD_FREQUENCY_BANDS_SQL = f"""
+WITH b AS (SELECT (1::BIGINT << (length(bin(count)) - 1)) AS min_count, count(*)::BIGINT AS words,
+                  sum(count)::BIGINT AS occurrences
+           FROM ({WORD_COUNT_SQL}) GROUP BY 1)
+SELECT min_count, min_count * 2 - 1 AS max_count, words, occurrences,
+       occurrences / sum(occurrences) OVER () AS share FROM b
+"""

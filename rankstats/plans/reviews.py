@@ -6,9 +6,11 @@ decimal numbers (``'NaN'`` as not-a-number, other text null) and review times as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankstats.functions.formats import power_of_two_band
+
 from rankstats.operators.ratings import clean_movies, movie_stats, reject_reason, typed_reviews, usable_mean
 from rankstats.operators.ranking import top_k
 from rankstats.plans.movies import CLEAN_MOVIES_SQL, MOVIE_STATS_SQL, TYPED_REVIEWS_SQL
@@ -276,3 +278,37 @@ SELECT source_file, count(*)::BIGINT AS records,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
 FROM ({TYPED_REVIEWS_SQL}) GROUP BY source_file
 """
+
+
+def review_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated reviews are: movies per power-of-two band of their review count.
+
+    Columns: ``min_reviews, max_reviews`` (the band, 1-1, 2-3, 4-7, ...), ``movies`` (ids with a
+    review count in the band), ``reviews`` (their review records) and ``share`` (of all records
+    with an id). A band holding a few movies and a large share shows the skew a job must absorb.
+    """
+    counts = (
+        _reviews(spark, data_dir)
+        .filter(F.col("movie_id").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    bands = counts.groupBy(power_of_two_band("n").alias("min_reviews")).agg(
+        F.count(F.lit(1)).alias("movies"), F.sum("n").alias("reviews")
+    )
+    total = F.sum("reviews").over(Window.partitionBy())
+    return bands.select(
+        "min_reviews",
+        (F.col("min_reviews") * 2 - 1).alias("max_reviews"),
+        "movies",
+        "reviews",
+        (F.col("reviews") / total).alias("share"),
+    )
+
+
+REVIEW_COUNT_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT movie_id, count(*) AS n FROM ({TYPED_REVIEWS_SQL}) WHERE movie_id IS NOT NULL GROUP BY movie_id),
+b AS (SELECT (1::BIGINT << (length(bin(n)) - 1)) AS min_reviews, count(*)::BIGINT AS movies, sum(n)::BIGINT AS reviews
+      FROM c GROUP BY 1)
+SELECT min_reviews, min_reviews * 2 - 1 AS max_reviews, movies, reviews, reviews / sum(reviews) OVER () AS share FROM b
+"""

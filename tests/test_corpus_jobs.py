@@ -33,6 +33,7 @@ CASES = [
     (C.top100_long_tokens, C.TOP100_LONG_TOKENS_SQL),
     (C.token_top100_reports, C.TOKEN_TOP100_REPORTS_SQL),
     (C.vocabulary_by_word, C.VOCABULARY_BY_WORD_SQL),
+    (C.word_frequency_bands, C.WORD_FREQUENCY_BANDS_SQL),
 ]
 
 
