@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.formats import csv_line
-from rankstats.operators.ranking import dense_index, index_small, top_k, top_k_per_group
+from rankstats.operators.ranking import index_rows, index_small, top_k, top_k_per_group
 from rankstats.operators.ratings import (
     above_thresholds,
     clean_movies,
@@ -65,7 +65,7 @@ def top_rated_rows(
     stats = movie_stats(reviews.filter(F.col("movie_id").isNotNull()))
     qualifying = above_thresholds(stats, count_above, avg_above).select("movie_id", "avg_rating", "count")
     rows = enrich(qualifying, movies)
-    return dense_index(rows, report_order("avg_rating"), "idx", work_path).select(
+    return index_rows(rows, report_order("avg_rating"), "idx", work_path).select(
         "idx", "movie_id", "avg_rating", "count", "title", "genres"
     )
 
@@ -164,14 +164,12 @@ def rating_reports(
     best = above_thresholds(stats.filter(F.col("movie_id").isNotNull()), count_above, avg_above).select(
         F.lit("top_rated").alias("report"), "movie_id", "avg_rating", "count"
     )
-    # The candidate rows are written once, so indexing them (which samples its input) does not
-    # read the catalog a second time.
-    rows = materialize(enrich(most.unionByName(best), _movies(spark, movies_dir or data_dir)), f"{folder}/rows")
+    rows = enrich(most.unionByName(best), _movies(spark, movies_dir or data_dir))
     measure = F.when(F.col("report") == "most_reviewed", F.col("count").cast("double")).otherwise(
         F.col("avg_rating")
     )
     order = [F.col("report").asc(), measure.desc()] + [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]
-    indexed = dense_index(rows, order, "position", f"{folder}/ranges")
+    indexed = index_rows(rows, order, "position", f"{folder}/index")
     starts = indexed.groupBy("report").agg(F.min("position").alias("start"))
     result = materialize(
         indexed.join(F.broadcast(starts), "report").select(

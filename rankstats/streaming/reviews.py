@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.fields import clean_text, read_decimal, read_event_time
-from rankstats.operators.ranking import dense_index, index_small, top_k
+from rankstats.operators.ranking import index_rows, index_small, top_k
 from rankstats.operators.ratings import above_thresholds, clean_movies, enrich, report_order
 from rankstats.operators.words import explode_tokens
 from rankstats.plans.ingest import accepted, rejected, validated_reviews
@@ -165,7 +165,7 @@ def stream_top_rated(
         qualifying = above_thresholds(state.filter(F.col("movie_id").isNotNull()), count_above, avg_above)
         rows = enrich(qualifying.select("movie_id", "avg_rating", "count"), movies)
         ranges = f"{work}/ranges/{batch_id}-{uuid.uuid4().hex}"
-        return dense_index(rows, report_order("avg_rating"), "idx", ranges).select(
+        return index_rows(rows, report_order("avg_rating"), "idx", ranges).select(
             "idx", "movie_id", "avg_rating", "count", "title", "genres"
         )
 

@@ -189,3 +189,15 @@ def test_reports_take_separate_locations(spark, ratings_dir, scratch):
         ("most_reviewed", 0, "3"), ("most_reviewed", 1, "1"), ("most_reviewed", 2, "4"), ("most_reviewed", 3, "2"),
         ("top_rated", 0, "4"), ("top_rated", 1, "1"),
     ]
+
+
+def test_large_results_are_numbered_by_ranges(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rankstats.operators.ranking import index_rows
+
+    df = spark.range(2000).select((F.col("id") * 7 % 2000).alias("k"))
+    small = index_rows(df, ["k"], "idx", f"{scratch}/index-small")
+    large = index_rows(df, ["k"], "idx", f"{scratch}/index-large", small_limit=10)
+    for got in (small, large):
+        assert sorted((r["idx"], r["k"]) for r in got.collect()) == [(i, i) for i in range(2000)]
