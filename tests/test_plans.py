@@ -76,3 +76,14 @@ def test_top_k_side_is_broadcast(spark, data):
 def test_no_python_evaluation(spark, data, job):
     text = plan(job(spark, data))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_no_spreading_when_the_scan_has_enough_tasks(spark, scratch):
+    from rankstats.sources.tables import read_reviews
+
+    folder = f"{scratch}/many-files"
+    read_reviews(spark, table_dir("sf0.01")).repartition(24).write.parquet(f"{folder}/reviews.parquet")
+    many = plan(read_reviews(spark, folder))
+    few = plan(read_reviews(spark, table_dir("sf0.01")))
+    assert "RoundRobinPartitioning" not in many
+    assert "RoundRobinPartitioning" in few
