@@ -385,3 +385,38 @@ SELECT g.genre, count(DISTINCT r.movie_id)::BIGINT AS movies, count(*)::BIGINT A
        avg(CASE WHEN NOT isnan(r.rating) THEN r.rating END) AS avg_rating
 FROM r JOIN g ON r.movie_id = g.movie_id GROUP BY g.genre
 """
+
+
+def most_reviewed_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most reviewed movies of each UTC year of review time, to see popularity shift.
+
+    Rows with an id and a readable review time count; ties go to the smaller id. Each ranked id
+    shows the title and genres of one complete catalog row (the smallest pair), or nulls when it
+    has none. Per-year ranking plans a window group limit on both sides of the shuffle, so a
+    movie dominating every year never reaches one task whole. Columns:
+    ``year, rank, movie_id, count, title, genres``.
+    """
+    reviews = _reviews(spark, data_dir).filter(F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int")))
+    counts = reviews.groupBy(year.alias("year"), "movie_id").agg(F.count(F.lit(1)).alias("count"))
+    ranked = top_k_per_group(counts, "year", k, [F.col("count").desc(), F.col("movie_id").asc()])
+    catalog = (
+        complete_movies(_movies(spark, data_dir))
+        .groupBy("movie_id")
+        .agg(F.min(F.struct("title", "genres")).alias("m"))
+        .select("movie_id", "m.title", "m.genres")
+    )
+    return ranked.join(catalog, "movie_id", "left").select(
+        F.col("year").cast("int").alias("year"), "rank", "movie_id", "count", "title", "genres"
+    )
+
+
+MOST_REVIEWED_BY_YEAR_SQL = f"""
+WITH c AS (SELECT year(rated_at)::INTEGER AS year, movie_id, count(*)::BIGINT AS count
+           FROM ({TYPED_REVIEWS_SQL}) WHERE movie_id IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, movie_id)::INTEGER AS rank FROM c),
+m AS (SELECT movie_id, min((title, genres)) AS tg FROM ({CLEAN_MOVIES_SQL})
+      WHERE title IS NOT NULL AND genres IS NOT NULL GROUP BY movie_id)
+SELECT r.year, r.rank, r.movie_id, r.count, m.tg[1] AS title, m.tg[2] AS genres
+FROM r LEFT JOIN m ON r.movie_id = m.movie_id WHERE r.rank <= 10
+"""
