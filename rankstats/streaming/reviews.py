@@ -113,7 +113,11 @@ def stream_word_count(
     spark: SparkSession, data_dir: str, work_dir: str | None = None,
     pattern: str = "corpus_lines.parquet", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A running alphabetic word count over corpus lines as they land: ``word, count``."""
+    """A running alphabetic word count over corpus lines as they land: ``word, count``.
+
+    The counts live in checkpointed state; each micro-batch republishes the whole vocabulary as a
+    snapshot, so batches should be sized for the vocabulary write, not only for the new lines.
+    """
     work = _work(spark, "stream_word_count", work_dir)
     lines = stream_files(spark, data_dir, CORPUS_LINES_SCHEMA, pattern, max_files_per_trigger)
     counts = explode_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
