@@ -5,11 +5,15 @@ A query takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, secrets, token_files
 from rankstats.llm import exact_duplicates as exact
-from rankstats.llm import hosts, mixing, secrets
+from rankstats.llm.common import fold_of
+from rankstats.sources.storage import run_folder
 
 #: Host rules kept by hand; the longest that fits a URL decides.
 HOST_RULES = [
@@ -24,6 +28,39 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The tokenizer for token files, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the four fifths that aren't held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    model = language.fit_languages(docs, usable=~held_out)
+    found = language.add_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus's token files, read back from these."""
+    folder = run_folder(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file())
+    return token_files.read_token_files(folder, spark).withColumnRenamed("id", "doc_id")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    found = contamination.find_items(docs.select("doc_id", "text"), items)
+    return found.select("doc_id", "n_words", *contamination.summary(F.col("matches")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each distinct text, white space aside."""
     return exact.exact_duplicates(table(spark, data_dir, "documents"))
