@@ -10,7 +10,6 @@ can hold it. Within a task the score of each distinct token is worked out once.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, secrets, token_files
+from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, secrets, token_files, toxicity
 from rankstats.llm import exact_duplicates as exact
 from rankstats.llm.common import fold_of
 from rankstats.sources.storage import run_folder
@@ -49,6 +49,19 @@ def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(folder, spark).withColumnRenamed("id", "doc_id")
 
 
+#: Toxicity from which a document counts as toxic.
+TOXIC = 0.3
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled three quarters that aren't held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels"), usable=~held_out)
+    scored = toxicity.add_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
