@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, secrets, token_files, toxicity
+from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, repeated_passages, secrets, token_files, toxicity
 from rankstats.llm import exact_duplicates as exact
 from rankstats.llm.common import fold_of
 from rankstats.sources.storage import run_folder
@@ -74,6 +74,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats long strings of earlier documents, and the hash of the rest."""
+    left = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each distinct text, white space aside."""
     return exact.exact_duplicates(table(spark, data_dir, "documents"))
