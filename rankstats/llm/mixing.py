@@ -62,26 +62,28 @@ def mix_sources(
     most: float = 3,
     preference: Column | None = None,
     seed: int = 42,
-    keep: tuple[str, ...] = (),
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """One row per document: ``key, size, source_size, target, copies, taken``, then the ``keep`` columns.
+    """One row per document: ``key, size, source_size, target, copies, taken``.
 
     ``size`` counts words, ``copies`` says how often the mix takes the document and ``taken`` how many
     words that makes. ``preference`` (default 1 for all) raises or lowers a document's expected copies
     against others of its source; null or negative counts as 0. No document is taken more than ``most``
     times, rounded down. The random numbers come from the key, the text and ``seed``, so a rerun takes
     the same documents. Empty texts have no words to give and are taken never; an empty table gives no
-    rows. A source ends within half a document of its target, unless preferences leave too few copies.
+    rows. A source ends within half a document of its target, unless preferences leave too few copies. With
+    ``whole_rows`` another column, ``document``, has the row of ``docs`` as a struct.
     """
     liking = F.lit(1.0) if preference is None else F.greatest(F.coalesce(preference, F.lit(0.0)), F.lit(0.0))
     rows = docs.select(
-        F.struct(F.col(key).alias("id"), *[F.col(c) for c in keep]).alias("row"),
+        F.col(key).alias("id"),
+        *([F.struct("*").alias("document")] if whole_rows else []),
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
         liking.cast("double").alias("liking"),
         unit_hash(F.lit(seed), F.col(key), F.col(text)).alias("random"),
     )
-    if not keep:
+    if not whole_rows:
         rows = stored(rows, "document-sizes")
     sums = rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked_size")
@@ -133,18 +135,18 @@ def mix_sources(
     sure = placed.filter(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "extra", F.col("band").isNotNull() & (F.col("cut").isNull() | (F.col("band") < F.col("cut")))
     )
-    in_order = Window.partitionBy("of").orderBy("rank", "row.id", "size")
+    in_order = Window.partitionBy("of").orderBy("rank", "id", "size")
     so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     # The document at the cut is in if that brings the source nearer to its target.
     edge = placed.filter(at_cut).withColumn("extra", so_far - F.col("size") / 2 <= F.col("open"))
 
     copies = (F.col("whole") + F.col("extra").cast("long")).alias("copies")
     return sure.unionByName(edge).select(
-        F.col("row.id").alias(key),
+        F.col("id").alias(key),
         "size",
         "source_size",
         "target",
         copies,
         (copies * F.col("size")).alias("taken"),
-        *[F.col(f"row.`{c}`").alias(f"{c}") for c in keep],
+        *(["document"] if whole_rows else []),
     )
