@@ -42,7 +42,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     A rule is a host and the start of a path, like ``example.org/en/``. It fits the host and all its
     subdomains. The rules are written into the plan, so this is for lists that people keep by hand.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: (len(r[1]), r[1])):
         domain, slash, start = rule.partition("/")
         fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(slash + start)
@@ -51,7 +51,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def shrunk_share(counts: DataFrame, level: str, above: DataFrame, parent: str) -> DataFrame:
-    """``level, share, strength`` of each group: the posterior mean and its weight in pages.
+    """``level, share, strength, hold`` of each group: the posterior mean, its weight in pages, and the prior's part of it.
 
     ``counts`` has ``level, parent, n, bad``; ``above`` has ``parent, share``. The correlation of pages
     within a group comes from how far the groups' counts of bad pages scatter about what the level above
@@ -71,6 +71,7 @@ def shrunk_share(counts: DataFrame, level: str, above: DataFrame, parent: str) -
         level,
         ((F.col("bad") + F.col("hold") * F.col("prior")) / (F.col("n") + F.col("hold"))).alias("share"),
         (F.col("n") + F.col("hold")).alias("strength"),
+        "hold",
     )
 
 
@@ -78,8 +79,9 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad") -
     """Posterior shares of bad pages at four levels, from one row per labelled page.
 
     Returns the tables of hosts, registered domains, suffixes and all pages, each with its key (``host``,
-    ``domain``, ``suffix``, ``world``), ``share`` and ``strength``. ``bad`` is boolean. Rows with a null or empty host or a
-    null outcome are left out; without any row the tables are empty, but for the last, which then says 0.
+    ``domain``, ``suffix``, ``world``), ``share``, and but for the last ``strength`` and ``hold``. ``bad`` is boolean. Rows with
+    a null or empty host or a null outcome are left out; without any row the tables are empty, but for the last, which then
+    says 0.
     """
     labelled = outcomes.select(F.col(host).alias("host"), F.col(bad).cast("int").alias("bad"))
     hosts = stored(
@@ -96,7 +98,6 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad") -
         F.lit(1).alias("world"),
         # One good page more keeps the share off 1 when all labels are bad.
         F.coalesce(F.col("bad") / (F.col("n") + 1), F.lit(0.0)).alias("share"),
-        (F.coalesce("n", F.lit(0)) + 1).cast("double").alias("strength"),
     )
     by_suffix = stored(shrunk_share(suffixes, "suffix", world, "world"), "suffix-reputation")
     by_domain = stored(shrunk_share(domains, "domain", by_suffix, "suffix"), "domain-reputation")
@@ -128,8 +129,17 @@ def judge_urls(
     known = known.withColumn("domain", last_labels(F.col("host"), 2)).withColumn("suffix", last_labels(F.col("host"), 1))
     for level, table in (("host", by_host), ("domain", by_domain), ("suffix", by_suffix)):
         known = known.join(table.select(level, F.struct("share", "strength").alias(f"of_{level}")), level, "left")
-    known = known.crossJoin(F.broadcast(world.select(F.struct("share", "strength").alias("of_all"))))
-    best = F.coalesce("of_host", "of_domain", "of_suffix", "of_all")
+    # What is known of a host without labels is the level above, and how strongly its like hold to that.
+    for level, table in (("host", by_host), ("domain", by_domain), ("suffix", by_suffix)):
+        known = known.crossJoin(F.broadcast(table.agg(F.coalesce(F.max("hold"), F.lit(1.0)).alias(f"{level}_hold"))))
+    known = known.crossJoin(F.broadcast(world.select(F.col("share").alias("all_share"))))
+    best = F.coalesce(
+        "of_host",
+        *[
+            F.when(F.col(share).isNotNull(), F.struct(F.col(share).alias("share"), F.col(hold).alias("strength")))
+            for share, hold in (("of_domain.share", "host_hold"), ("of_suffix.share", "domain_hold"), ("all_share", "suffix_hold"))
+        ],
+    )
     share, strength = best["share"], best["strength"]
     bound = share - deviations * F.sqrt(share * (1 - share) / (strength + 1))
     known = known.select(F.col("host").alias("known_host"), share.alias("bad_share"), bound.alias("bad_bound"))

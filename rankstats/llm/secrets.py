@@ -144,7 +144,8 @@ def limits(tokens: DataFrame, rate: float) -> DataFrame:
         tokens.groupBy("encoding", "octave", "step")
         .agg(F.count("*").alias("n"))
         .withColumn("ordinary", 1 - secrets / from_here)
-        .filter(F.col("ordinary") <= rate)
+        # The lowest step is for tokens that fail the tests on their own.
+        .filter((F.col("ordinary") <= rate) & (F.col("step") > 0))
         .groupBy("encoding", "octave")
         .agg(F.min("step").alias("least"))
     )
