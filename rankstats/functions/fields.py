@@ -21,7 +21,9 @@ WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Epoch seconds as plain digits, and the calendar form 'YYYY-MM-DD HH:MM:SS'.
-EPOCH_SECONDS_PATTERN = r"^[0-9]{1,12}\z"
+EPOCH_SECONDS_PATTERN = r"^[0-9]+\z"
+# The last whole second that a timestamp, which counts microseconds in 64 bits, can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -57,12 +59,13 @@ def read_event_time(c: Column | str) -> Column:
     """Read already-trimmed text as a UTC timestamp.
 
     Accepts epoch seconds as digits or ``'YYYY-MM-DD HH:MM:SS'`` taken as UTC; any other text,
-    including impossible dates, reads as null. The result does not depend on the session time
+    including impossible dates and times past the type's range, reads as null. The result does not depend on the session time
     zone.
     """
     t = _col(c)
+    seconds = t.try_cast("long")
     return F.when(
-        t.rlike(EPOCH_SECONDS_PATTERN), F.timestamp_seconds(t.try_cast("long"))
+        t.rlike(EPOCH_SECONDS_PATTERN), F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds))
     ).when(
         t.rlike(DATETIME_PATTERN),
         F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),

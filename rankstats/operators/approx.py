@@ -32,10 +32,10 @@ def heavy_hitters(tokens: DataFrame, m: int, key: str = "word") -> DataFrame:
         import pandas
 
         def prune(counts: pandas.Series) -> pandas.Series:
-            # keep the m largest counters, each lowered by the (m+1)-th largest count
+            # keep the m largest counters, each lowered by the (m+1)-th largest count; those that
+            # reach 0 stay, so that a flat vocabulary has candidates too
             ordered = counts.sort_values(ascending=False, kind="stable")
-            kept = ordered.iloc[:m] - int(ordered.iloc[m])
-            return kept[kept > 0]
+            return ordered.iloc[:m] - int(ordered.iloc[m])
 
         counts = pandas.Series(dtype="int64")
         for batch in batches:

@@ -88,11 +88,17 @@ def ranged_positions(
     )
     offsets, total = [], 0
     for rng, n in sizes:
-        offsets += [F.lit(rng), F.lit(total)]
+        offsets.append((rng, total))
         total += n
-    offset = F.element_at(F.create_map(*offsets), F.col("_range")) if offsets else F.lit(0)
+    # One row per range, so always small enough to broadcast.
+    starts = df.sparkSession.createDataFrame(offsets, "_range int, _start long")
     inside = Window.partitionBy("_range").orderBy(*cols)
-    indexed = ranged.withColumn(name, (offset + F.row_number().over(inside) - 1).cast("long")).drop("_range")
+    indexed = (
+        ranged.withColumn("_place", F.row_number().over(inside))
+        .join(F.broadcast(starts), "_range")
+        .withColumn(name, (F.col("_start") + F.col("_place") - 1).cast("long"))
+        .drop("_range", "_place", "_start")
+    )
     return indexed, total
 
 
@@ -101,27 +107,3 @@ def dense_index(
 ) -> DataFrame:
     """Number all rows 0, 1, 2, ... in ``order``; see ``ranged_positions``."""
     return ranged_positions(df, order, name, work_path)[0]
-
-
-# Results up to this many rows are numbered in one task; larger ones by ranges.
-SMALL_RESULT_ROWS = 1_000_000
-
-
-def index_rows(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    work_path: str,
-    small_limit: int = SMALL_RESULT_ROWS,
-) -> DataFrame:
-    """Number the rows of a result 0, 1, 2, ... in ``order``, choosing the method by its size.
-
-    The rows are written once and counted; a result of at most ``small_limit`` rows is numbered
-    in one task (``index_small``), a larger one by ranges (``dense_index``). Either way the plan
-    that produced the rows runs once.
-    """
-    written = materialize(df, f"{work_path}/rows")
-    cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    if written.count() <= small_limit:
-        return index_small(written, cols, name)
-    return dense_index(written, cols, name, f"{work_path}/ranges")

@@ -15,16 +15,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.functions.text import alpha_words
 from rankstats.operators.ranking import ranged_positions
 
-# Largest line_id a double holds exactly; beyond it lines are matched to shards by a join.
-EXACT_DOUBLE_LIMIT = 2**53
-
 
 def shard_size(total_lines: int, shards: int) -> int:
     """Lines per shard: ``ceil(total_lines / shards)``, at least 1."""
@@ -57,18 +53,20 @@ def shard_starts(positions: DataFrame, size: int, order: str = "line_id") -> lis
 def shard_of(df: DataFrame, value: str, starts: list[int], name: str = "shard") -> DataFrame:
     """Add ``name``: the shard of ``value``, given the ascending first values of the shards.
 
-    Uses Spark's ``Bucketizer``, a binary search over the split points inside the scan, so the
-    cost per row is about log2(len(starts)) comparisons whatever the shard count. Values are
-    compared as doubles, which is exact for integers below 2**53.
+    A binary search over the list inside the scan: about log2(len(starts)) exact comparisons of
+    64-bit numbers per row. Values before the first shard get null.
     """
-    if len(starts) < 2:
-        first = F.col(value) >= F.lit(starts[0]) if starts else F.lit(False)
-        return df.withColumn(name, F.when(first, F.lit(0)).cast("long"))
-    splits = [float("-inf")] + [float(x) for x in starts[1:]] + [float("inf")]
-    value_col, bucket_col = f"_{name}_value", f"_{name}_bucket"
-    bucketizer = Bucketizer(splits=splits, inputCol=value_col, outputCol=bucket_col)
-    bucketed = bucketizer.transform(df.withColumn(value_col, F.col(value).cast("double")))
-    return bucketed.withColumn(name, F.col(bucket_col).cast("long")).drop(value_col, bucket_col)
+    if not starts:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    firsts = F.array(*[F.lit(x).cast("long") for x in starts])
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(starts).bit_length()))])
+
+    def search(found: Column, step: Column) -> Column:
+        # ``found`` is the number of shards known to start at or before the value.
+        return F.when(F.get(firsts, found + step - 1) <= F.col(value), found + step).otherwise(found)
+
+    shard = F.aggregate(steps, F.lit(0), search, lambda found: found - 1)
+    return df.withColumn(name, F.when(shard >= 0, shard).cast("long"))
 
 
 def assign_shards(
@@ -84,10 +82,7 @@ def assign_shards(
             f"found {len(starts)} shard starts for {total} lines in shards of {size}, "
             f"expected {expected}"
         )
-    if not starts or max(abs(starts[0]), abs(starts[-1])) < EXACT_DOUBLE_LIMIT:
-        return shard_of(lines, order, starts), total, size
-    by_line = positions.select(order, (F.col("position") / F.lit(size)).cast("long").alias("shard"))
-    return lines.join(by_line, order, "left"), total, size
+    return shard_of(lines, order, starts), total, size
 
 
 def shard_tallies(sharded: DataFrame, text_col: str = "text") -> DataFrame:
@@ -106,10 +101,9 @@ def shard_tallies(sharded: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def check_shard_lines(tallies: DataFrame, total_lines: int) -> DataFrame:
-    """Reconcile per-shard line counts against the corpus: ``source_lines, shard_lines, shards, matches``."""
-    per_shard = tallies.filter(F.col("word").isNull() & F.col("shard").isNotNull())
-    return per_shard.agg(
+def check_shard_lines(line_counts: DataFrame, total_lines: int) -> DataFrame:
+    """Reconcile lines per shard (``shard, count``) with the corpus: ``source_lines, shard_lines, shards, matches``."""
+    return line_counts.filter(F.col("shard").isNotNull()).agg(
         F.lit(total_lines).cast("long").alias("source_lines"),
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("shard_lines"),
         F.count(F.lit(1)).cast("long").alias("shards"),

@@ -8,6 +8,10 @@ ascending code-point order, so results never depend on row order or file layout.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from rankstats.operators.ranking import (
     top_k_per_group,
 )
 from rankstats.operators.words import count_tokens, explode_tokens
-from rankstats.sources.sinks import drop_tables, save_table, write_text_lines
+from rankstats.sources.sinks import save_table, write_text_lines
 from rankstats.sources.storage import materialize, run_folder
 from rankstats.sources.tables import read_corpus_lines
 
@@ -199,32 +203,20 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus file, how the two tokenizers differ.
 
     Columns: ``corpus, words, tokens, empty_tokens, plain_tokens, non_ascii_tokens``. Each line's
-    figures are computed on its own token arrays, so only one row per line reaches the
-    aggregate.
+    figures are computed on its own token array, so only one row per line reaches the aggregate. A
+    file without readable text has zeros.
     """
-    lines = read_corpus_lines(spark, data_dir).filter(F.col("text").isNotNull())
-    toks = whitespace_tokens("text")
-    per_line = lines.select(
-        "corpus",
-        F.size(alpha_words("text")).alias("words"),
-        F.size(toks).alias("tokens"),
-        F.size(F.filter(toks, lambda t: t == "")).alias("empty_tokens"),
-        F.size(F.filter(toks, lambda t: t.rlike("^[A-Za-z]+\\z"))).alias("plain_tokens"),
-        F.size(F.filter(toks, lambda t: has_non_ascii(t))).alias("non_ascii_tokens"),
-    )
-    all_corpora = read_corpus_lines(spark, data_dir).select("corpus").distinct()
-    sums = per_line.groupBy("corpus").agg(
-        *[
-            F.sum(c).cast("long").alias(c)
-            for c in ["words", "tokens", "empty_tokens", "plain_tokens", "non_ascii_tokens"]
-        ]
-    )
-    return all_corpora.join(sums, "corpus", "left").select(
-        "corpus",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ["words", "tokens", "empty_tokens", "plain_tokens", "non_ascii_tokens"]
-        ],
+    figures = {
+        "words": F.size(alpha_words("text")),
+        "tokens": F.size("t"),
+        "empty_tokens": F.size(F.filter("t", lambda t: t == "")),
+        "plain_tokens": F.size(F.filter("t", lambda t: t.rlike("^[A-Za-z]+\\z"))),
+        "non_ascii_tokens": F.size(F.filter("t", lambda t: has_non_ascii(t))),
+    }
+    lines = read_corpus_lines(spark, data_dir).withColumn("t", whitespace_tokens("text"))
+    readable = F.col("text").isNotNull()
+    return lines.groupBy("corpus").agg(
+        *[F.sum(F.when(readable, n).otherwise(0)).cast("long").alias(name) for name, n in figures.items()]
     )
 
 
@@ -246,12 +238,18 @@ FROM l GROUP BY corpus
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts occurring in two or more rows: ``text, occurrences, corpora, first_line_id``.
 
-    Texts compare byte for byte; null, empty and blank texts are left out.
+    Texts compare byte for byte; null, empty and blank texts are left out. Lines are first counted by
+    128 bits of hash, so only texts that may repeat are shuffled themselves.
     """
-    lines = read_corpus_lines(spark, data_dir).filter(
-        F.col("text").isNotNull() & ~is_blank("text")
+    hashes = [F.xxhash64("text"), F.xxhash64(F.lit(1), F.reverse("text"))]
+    lines = (
+        read_corpus_lines(spark, data_dir)
+        .filter(F.col("text").isNotNull() & ~is_blank("text"))
+        .withColumns({"h1": hashes[0], "h2": hashes[1]})
     )
-    per_corpus = lines.groupBy("text", "corpus").agg(
+    twice = lines.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2")
+    twice = materialize(twice, f"{run_folder(spark, 'repeated_lines')}/hashes")
+    per_corpus = lines.join(twice, ["h1", "h2"], "left_semi").groupBy("text", "corpus").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")
     )
     return (
@@ -277,14 +275,19 @@ GROUP BY text HAVING count(*) >= 2
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word: total ``count``, ``lines`` containing it and ``corpora`` containing it.
 
-    Counts are first combined per line, then per file, then per word; each step aggregates
-    partially before its shuffle, so a word present in every line never reaches one task whole.
+    Line ids are unique, so each line gives its words once for the count and its distinct words once
+    more for the number of lines. These are added per file, then per word, partially before each
+    shuffle, so a word present in every line never reaches one task whole.
     """
-    tokens = explode_tokens(read_corpus_lines(spark, data_dir), keep=["line_id", "corpus"])
-    per_line = tokens.groupBy("word", "corpus", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    per_corpus = per_line.groupBy("word", "corpus").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines")
+    words = alpha_words("text")
+
+    def marked(array, n: int, line: int):
+        return F.transform(array, lambda w: F.struct(w.alias("word"), F.lit(n).alias("n"), F.lit(line).alias("line")))
+
+    found = read_corpus_lines(spark, data_dir).select(
+        "corpus", F.inline(F.concat(marked(words, 1, 0), marked(F.array_distinct(words), 0, 1)))
     )
+    per_corpus = found.groupBy("word", "corpus").agg(F.sum("n").alias("n"), F.sum("line").alias("lines"))
     return per_corpus.groupBy("word").agg(
         F.sum("n").cast("long").alias("count"),
         F.sum("lines").cast("long").alias("lines"),
@@ -302,13 +305,14 @@ GROUP BY word
 
 def rare_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words occurring exactly once in the corpus, with their line: ``word, line_id, corpus``."""
-    tokens = explode_tokens(read_corpus_lines(spark, data_dir), keep=["line_id", "corpus"])
-    return (
-        tokens.groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("line_id", "corpus")).alias("at"))
+    lines = read_corpus_lines(spark, data_dir)
+    once = (
+        explode_tokens(lines, keep=["line_id"])
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id"))
         .filter(F.col("n") == 1)
-        .select("word", F.col("at.line_id").alias("line_id"), F.col("at.corpus").alias("corpus"))
     )
+    return once.join(lines.select("line_id", "corpus"), "line_id").select("word", "line_id", "corpus")
 
 
 RARE_WORDS_SQL = """
@@ -391,8 +395,10 @@ def top_k_words_first_seen(spark: SparkSession, data_dir: str, k: int = 15) -> D
     Text order is ascending ``line_id``, then left to right. Columns: ``rank, word, count``.
     """
     tokens = explode_tokens(read_corpus_lines(spark, data_dir), keep=["line_id"], position="pos")
+    # Line and position as one number, which aggregates by hash where a pair would need a sort.
+    place = F.col("line_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
     counts = tokens.groupBy("word").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("line_id", "pos")).alias("first_seen")
+        F.count(F.lit(1)).alias("count"), F.min(place).alias("first_seen")
     )
     order = [F.col("count").desc(), F.col("first_seen").asc()]
     best = top_k(counts, k, order)
@@ -487,8 +493,6 @@ SELECT word, count, '"' || word || '"' || chr(9) || count::VARCHAR AS line FROM
 # Token reports through named tables: load the text, count tokens once, rank, export, clean up.
 
 TEXT_TABLE = "corpus_text"
-TOKEN_TEXT_TABLE = "token_job_text"
-TOKEN_COUNTS_TABLE = "token_job_counts"
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, table: str = TEXT_TABLE) -> DataFrame:
@@ -500,13 +504,22 @@ def load_corpus_table(spark: SparkSession, data_dir: str, table: str = TEXT_TABL
 LOAD_CORPUS_TABLE_SQL = "SELECT text FROM corpus_lines"
 
 
-def _count_tokens_into_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    folder = run_folder(spark, job)
-    text = save_table(
-        read_corpus_lines(spark, data_dir).select("text"), TOKEN_TEXT_TABLE, f"{folder}/text"
-    )
-    counts = count_tokens(text, tokenizer="whitespace").orderBy("word")
-    return save_table(counts, TOKEN_COUNTS_TABLE, f"{folder}/counts")
+@contextmanager
+def _token_counts(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """Whitespace-token counts, by way of a text table and a count table that exist only meanwhile.
+
+    Both are managed tables with names of this run, so dropping them removes what the run wrote and
+    nothing else, and runs at the same time don't meet.
+    """
+    run = uuid.uuid4().hex[:12]
+    text, counts = f"token_text_{run}", f"token_counts_{run}"
+    try:
+        read_corpus_lines(spark, data_dir).select("text").write.format("parquet").saveAsTable(text)
+        count_tokens(spark.table(text), tokenizer="whitespace").orderBy("word").write.format("parquet").saveAsTable(counts)
+        yield spark.table(counts)
+    finally:
+        for name in (text, counts):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _token_report(counts: DataFrame, k: int, longer_than: int | None) -> DataFrame:
@@ -522,19 +535,18 @@ def token_top100_reports(
 
     Loads the text into a table, counts all tokens once into a table kept in token order, ranks
     the top 100 tokens and the top 100 tokens longer than six characters, writes each report as
-    its own ``word<TAB>count`` folder and drops the intermediate tables.
+    its own ``word<TAB>count`` folder and drops the intermediate tables with their files.
     """
-    counts = _count_tokens_into_table(spark, data_dir, "token_top100_reports")
-    both = _token_report(counts, k, None).withColumn("report", F.lit("top100")).unionByName(
-        _token_report(counts, k, 6).withColumn("report", F.lit("top100_long"))
-    )
     folder = run_folder(spark, "token_top100_reports")
-    result = materialize(both.select("report", "word", "count"), f"{folder}/result")
+    with _token_counts(spark, data_dir) as counts:
+        both = _token_report(counts, k, None).withColumn("report", F.lit("top100")).unionByName(
+            _token_report(counts, k, 6).withColumn("report", F.lit("top100_long"))
+        )
+        result = materialize(both.select("report", "word", "count"), f"{folder}/result")
     base = out_dir or folder
     for report in ("top100", "top100_long"):
         lines = result.filter(F.col("report") == report).withColumn("line", pair_line("word", "count"))
         write_text_lines(lines, "line", f"{base}/{report}", replace)
-    drop_tables(spark, TOKEN_TEXT_TABLE, TOKEN_COUNTS_TABLE)
     return result
 
 
@@ -544,13 +556,12 @@ def top100_tokens(
     """Top 100 whitespace tokens, empty token included: ``word, count``.
 
     Goes through a loaded text table and a token count table kept in token order, writes
-    ``word<TAB>count`` lines and drops the intermediate tables at the end.
+    ``word<TAB>count`` lines and drops the intermediate tables with their files at the end.
     """
-    counts = _count_tokens_into_table(spark, data_dir, "top100_tokens")
     folder = run_folder(spark, "top100_tokens")
-    result = materialize(_token_report(counts, k, None), f"{folder}/result")
+    with _token_counts(spark, data_dir) as counts:
+        result = materialize(_token_report(counts, k, None), f"{folder}/result")
     write_text_lines(result.withColumn("line", pair_line("word", "count")), "line", out_dir or f"{folder}/lines", replace)
-    drop_tables(spark, TOKEN_TEXT_TABLE, TOKEN_COUNTS_TABLE)
     return result
 
 
@@ -591,8 +602,7 @@ def vocabulary_by_word(spark: SparkSession, data_dir: str, table: str = "vocabul
     folder = run_folder(spark, "vocabulary_by_word")
     counts = word_count_whitespace(spark, data_dir)
     indexed = dense_index(counts, ["word"], "idx", f"{folder}/ranges")
-    ordered = indexed.select("idx", "word", "count").orderBy("idx")
-    return save_table(ordered, table, f"{folder}/{table}").orderBy("idx")
+    return save_table(indexed.select("idx", "word", "count"), table, f"{folder}/{table}").orderBy("idx")
 
 
 VOCABULARY_BY_WORD_SQL = f"""

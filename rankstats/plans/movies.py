@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.formats import csv_line
-from rankstats.operators.ranking import index_rows, index_small, top_k, top_k_per_group
+from rankstats.operators.ranking import dense_index, index_small, top_k, top_k_per_group
 from rankstats.operators.ratings import (
     above_thresholds,
     clean_movies,
@@ -65,7 +65,7 @@ def top_rated_rows(
     stats = movie_stats(reviews.filter(F.col("movie_id").isNotNull()))
     qualifying = above_thresholds(stats, count_above, avg_above).select("movie_id", "avg_rating", "count")
     rows = enrich(qualifying, movies)
-    return index_rows(rows, report_order("avg_rating"), "idx", work_path).select(
+    return dense_index(rows, report_order("avg_rating"), "idx", work_path).select(
         "idx", "movie_id", "avg_rating", "count", "title", "genres"
     )
 
@@ -169,7 +169,7 @@ def rating_reports(
         F.col("avg_rating")
     )
     order = [F.col("report").asc(), measure.desc()] + [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]
-    indexed = index_rows(rows, order, "position", f"{folder}/index")
+    indexed = dense_index(rows, order, "position", f"{folder}/index")
     starts = indexed.groupBy("report").agg(F.min("position").alias("start"))
     result = materialize(
         indexed.join(F.broadcast(starts), "report").select(
@@ -212,7 +212,8 @@ SELECT *,
        THEN TRY_CAST(rating_text AS DOUBLE) END AS rating,
   (rating_text IS NULL OR rating_text = 'NaN'
    OR regexp_full_match(rating_text, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS rating_ok,
-  CASE WHEN regexp_full_match(rated_at_text, '[0-9]{{1,12}}') THEN to_timestamp(rated_at_text::BIGINT)::TIMESTAMP
+  CASE WHEN regexp_full_match(rated_at_text, '[0-9]+') AND TRY_CAST(rated_at_text AS BIGINT) <= 9223372036854
+       THEN to_timestamp(rated_at_text::BIGINT)::TIMESTAMP
        WHEN regexp_full_match(rated_at_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
        THEN TRY_STRPTIME(rated_at_text, '%Y-%m-%d %H:%M:%S') END AS rated_at
 FROM ({CLEAN_REVIEWS_SQL})

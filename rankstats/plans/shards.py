@@ -75,10 +75,11 @@ GROUP BY shard, word
 def reconcile_shards(spark: SparkSession, data_dir: str, shards: int = 50) -> DataFrame:
     """Check that the shards hold exactly the corpus's lines.
 
-    One row: ``source_lines, shard_lines, shards, matches``.
+    One row: ``source_lines, shard_lines, shards, matches``. Only the line ids are read.
     """
-    tallies, total = _tallies(spark, data_dir, shards, "reconcile_shards")
-    return check_shard_lines(tallies, total)
+    lines = read_corpus_lines(spark, data_dir).select("line_id")
+    sharded, total, _ = assign_shards(lines, shards, f"{run_folder(spark, 'reconcile_shards')}/positions")
+    return check_shard_lines(sharded.groupBy("shard").count(), total)
 
 
 RECONCILE_SHARDS_SQL = f"""
@@ -96,7 +97,7 @@ def top_k_words_sharded(
     Fails when the shard line counts do not add up to the corpus's line count.
     """
     tallies, total = _tallies(spark, data_dir, shards, "top_k_words_sharded")
-    require_reconciled(check_shard_lines(tallies, total))
+    require_reconciled(check_shard_lines(tallies.filter(F.col("word").isNull()), total))
     merged = merge_counts(tallies.filter(F.col("word").isNotNull()).select("word", "count"))
     return top_k_by_count(merged, k)
 

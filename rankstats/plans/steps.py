@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.fields import clean_text
+from rankstats.operators.ranking import index_small, top_k
 from rankstats.operators.ratings import (
     above_thresholds,
     clean_movies,
     complete_movies,
+    enrich,
     movie_stats,
+    report_order,
     typed_reviews,
 )
 from rankstats.operators.words import count_tokens, filter_min_length
 from rankstats.plans.corpus import WORD_COUNT_SQL, WORD_COUNT_WHITESPACE_SQL, word_count
-from rankstats.plans.movies import CLEAN_MOVIES_SQL, MOVIE_STATS_SQL, TOP_RATED_SQL, TYPED_REVIEWS_SQL, top_rated
+from rankstats.plans.movies import CLEAN_MOVIES_SQL, MOVIE_STATS_SQL, TOP_RATED_SQL, TYPED_REVIEWS_SQL
 from rankstats.plans.pairs import PARSED_PAIRS_SQL, valid_pairs
 from rankstats.sources.sinks import save_table
 from rankstats.sources.storage import run_folder
@@ -117,8 +120,12 @@ TOKEN_COUNT_TABLE_SQL = WORD_COUNT_WHITESPACE_SQL
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of the top-rated report; the report itself stays whole."""
-    return top_rated(spark, data_dir).filter(F.col("idx") < n)
+    """The first ``n`` rows of the top-rated report, without building the rest of it."""
+    reviews = typed_reviews(read_reviews(spark, data_dir)).filter(F.col("movie_id").isNotNull())
+    rated = above_thresholds(movie_stats(reviews), 10, 4.0).select("movie_id", "avg_rating", "count")
+    order = report_order("avg_rating")
+    best = top_k(enrich(rated, clean_movies(read_movies(spark, data_dir))), n, order)
+    return index_small(best, order).select("idx", "movie_id", "avg_rating", "count", "title", "genres")
 
 
 PREVIEW_ROWS_SQL = f"SELECT * FROM ({TOP_RATED_SQL}) WHERE idx < 20"

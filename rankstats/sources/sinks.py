@@ -6,6 +6,7 @@ case Spark's overwrite mode replaces the earlier output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +48,17 @@ def write_csv_report(
 
 
 def _unregister(spark: SparkSession, name: str) -> None:
-    """Remove the catalog entry ``name`` if it is an external table or a view.
+    """Free the catalog name ``name`` without deleting any data.
 
-    Dropping an external table leaves its files in place. A managed table owns its files, so
-    replacing one would delete data this library did not write; that is refused.
+    Dropping an external table leaves its files in place. A managed table owns its files, so it is
+    renamed to ``<name>_replaced_<number>`` instead.
     """
     if not spark.catalog.tableExists(name):
         return
     kind = spark.catalog.getTable(name).tableType
     if kind == "MANAGED":
-        raise ValueError(f"{name} is a managed table; choose another table name")
-    if kind == "TEMPORARY":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
+    elif kind == "TEMPORARY":
         spark.catalog.dropTempView(name)
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

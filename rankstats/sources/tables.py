@@ -55,30 +55,11 @@ def _table_path(location: str, name: str, fmt: str) -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-# Most tasks a spread input is cut into. A file small enough to be scanned by a handful of tasks
-# gains little from more, and a round-robin split into a fixed count is never coalesced later.
-MAX_SPREAD_TASKS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over more tasks when the scan yields fewer tasks than the session has cores.
-
-    A table landed as one small file with one row group is scanned by one task, leaving the
-    other cores idle during tokenizing and parsing; after the split, adaptive execution also has
-    runtime sizes for the join choice. Large tables already scan as many tasks and are left where
-    they are, so no shuffle is added there.
-    """
-    cores = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _read(spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    return spread(reader.format(fmt).load(_table_path(location, name, fmt)))
+        reader = reader.option("header", True).option("escape", '"')
+    return reader.format(fmt).load(_table_path(location, name, fmt))
 
 
 def read_reviews(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -113,17 +94,22 @@ def read_text_files(spark: SparkSession, path: str, whole_file: bool = False) ->
 
 
 def read_csv_with_header(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, trim: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    trim: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """CSV files with a header line, every column kept as text unless a schema is given.
 
     Doubled quotes inside quoted fields are read as one quote, so titles such as
     ``"A ""B"", C"`` stay in one column. ``trim`` strips blanks around unquoted fields.
+    With ``multi_line`` a quoted field may hold line ends, at the cost of reading each file in one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", trim)
         .option("ignoreTrailingWhiteSpace", trim)
         .option("inferSchema", False)

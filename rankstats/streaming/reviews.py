@@ -9,19 +9,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.fields import clean_text, read_decimal, read_event_time
-from rankstats.operators.ranking import index_rows, index_small, top_k
+from rankstats.operators.ranking import dense_index, index_small, top_k
 from rankstats.operators.ratings import above_thresholds, clean_movies, enrich, report_order
 from rankstats.operators.words import explode_tokens
 from rankstats.plans.ingest import accepted, rejected, validated_reviews
 from rankstats.plans.reviews import is_late, late_seconds, utc_day
 from rankstats.sources.storage import run_folder
 from rankstats.sources.tables import CORPUS_LINES_SCHEMA, REVIEWS_SCHEMA, read_movies
-from rankstats.streaming.runtime import latest_snapshot, run_until_caught_up, snapshot_writer, stream_files
+from rankstats.streaming.runtime import all_changes, batch_writer, latest_snapshot, run_until_caught_up, stream_files
 
 REVIEW_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at", "source_file"]
 
@@ -89,24 +88,34 @@ def stream_dedupe_reviews(
     return _to_files(raw.dropDuplicates(REVIEW_COLUMNS), work, "distinct_reviews")
 
 
-def _snapshots(
-    aggregate: DataFrame, work: str, name: str, publish, mode: str = "complete"
-) -> DataFrame:
+def _snapshots(aggregate: DataFrame, work: str, name: str, publish) -> DataFrame:
+    """Publish a whole report after every micro-batch, and return the newest."""
     folder = f"{work}/{name}"
-    writer = aggregate.writeStream.outputMode(mode).foreachBatch(snapshot_writer(folder, publish))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(batch_writer(folder, publish))
     run_until_caught_up(writer, f"{work}/checkpoints/{name}")
     return latest_snapshot(aggregate.sparkSession, folder)
 
 
+def _changes(aggregate: DataFrame, work: str, name: str) -> DataFrame:
+    """Publish only the keys that a micro-batch changed, and return the rows of all of them."""
+    folder = f"{work}/{name}"
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(batch_writer(folder, lambda batch, _: batch))
+    run_until_caught_up(writer, f"{work}/checkpoints/{name}")
+    return all_changes(aggregate.sparkSession, folder)
+
+
 def stream_review_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None,
     pattern: str = "reviews.parquet", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A running count of records per trimmed movie id, republished after every micro-batch."""
+    """A running count of records per trimmed movie id.
+
+    Each micro-batch writes the counts it changed. Counts only grow, so a movie's greatest is its newest.
+    """
     work = _work(spark, "stream_review_counts", work_dir)
     reviews = _reviews(spark, data_dir, pattern, max_files_per_trigger)
     counts = reviews.groupBy(clean_text("movie_id").alias("movie_id")).agg(F.count(F.lit(1)).alias("count"))
-    return _snapshots(counts, work, "review_counts", lambda batch, _: batch)
+    return _changes(counts, work, "review_counts").groupBy("movie_id").agg(F.max("count").alias("count"))
 
 
 def stream_word_count(
@@ -115,13 +124,12 @@ def stream_word_count(
 ) -> DataFrame:
     """A running alphabetic word count over corpus lines as they land: ``word, count``.
 
-    The counts live in checkpointed state; each micro-batch republishes the whole vocabulary as a
-    snapshot, so batches should be sized for the vocabulary write, not only for the new lines.
+    The counts live in checkpointed state, and each micro-batch writes those of its own words.
     """
     work = _work(spark, "stream_word_count", work_dir)
     lines = stream_files(spark, data_dir, CORPUS_LINES_SCHEMA, pattern, max_files_per_trigger)
     counts = explode_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _snapshots(counts, work, "word_counts", lambda batch, _: batch)
+    return _changes(counts, work, "word_counts").groupBy("word").agg(F.max("count").alias("count"))
 
 
 def _movie_state(reviews: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def stream_top_rated(
         qualifying = above_thresholds(state.filter(F.col("movie_id").isNotNull()), count_above, avg_above)
         rows = enrich(qualifying.select("movie_id", "avg_rating", "count"), movies)
         ranges = f"{work}/ranges/{batch_id}-{uuid.uuid4().hex}"
-        return index_rows(rows, report_order("avg_rating"), "idx", ranges).select(
+        return dense_index(rows, report_order("avg_rating"), "idx", ranges).select(
             "idx", "movie_id", "avg_rating", "count", "title", "genres"
         )
 
@@ -183,8 +191,8 @@ def stream_daily_review_counts(
 ) -> DataFrame:
     """Review counts and mean rating per movie per UTC day of review time, corrected by late records.
 
-    Each micro-batch emits the (day, movie) rows it changed (update mode) and they are upserted
-    into the published table. Days stay open: review times are landed text and may be wrong by
+    Each micro-batch writes the (day, movie) rows it changed; the newest row of a pair is the one with
+    the most reviews. Days stay open: review times are landed text and may be wrong by
     years, so an event-time watermark could close a day early and drop valid late records; the
     checkpointed state holds one small row per (day, movie). Columns:
     ``day, movie_id, reviews, avg_rating``.
@@ -200,16 +208,7 @@ def stream_daily_review_counts(
     daily = typed.groupBy(utc_day("rated_at").alias("day"), "movie_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg(usable).alias("avg_rating")
     )
-    folder = f"{work}/daily"
-
-    def publish(changed: DataFrame, _: int) -> DataFrame:
-        try:
-            previous = latest_snapshot(spark, folder)
-        except AnalysisException:
-            return changed
-        kept = previous.join(changed.select("day", "movie_id"), ["day", "movie_id"], "left_anti")
-        return kept.unionByName(changed)
-
-    writer = daily.writeStream.outputMode("update").foreachBatch(snapshot_writer(folder, publish))
-    run_until_caught_up(writer, f"{work}/checkpoints/daily")
-    return latest_snapshot(spark, folder)
+    changes = _changes(daily, work, "daily")
+    return changes.groupBy("day", "movie_id").agg(
+        F.max("reviews").alias("reviews"), F.max_by("avg_rating", "reviews").alias("avg_rating")
+    )

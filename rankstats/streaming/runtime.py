@@ -5,12 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 
+def is_table_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files rather than one file."""
+    try:
+        first = spark.read.format("binaryFile").load(path).select("path").first()
+    except AnalysisException:
+        return False
+    return first is None or not first["path"].rstrip("/").endswith(path.rstrip("/").rpartition("/")[2])
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,
@@ -20,12 +30,16 @@ def stream_files(
 ) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
 
-    Files are picked up as they land; ``max_files_per_trigger`` bounds each micro-batch.
+    Where the pattern is the name of a table that is itself a folder of part files, its files are
+    streamed. Files are picked up as they land; ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{pattern}"
+    if not set(pattern) & set("*?[{") and is_table_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -34,26 +48,37 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def snapshot_writer(
+def batch_writer(
     folder: str, publish: Callable[[DataFrame, int], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``publish(batch, batch_id)`` as a new snapshot.
+    """A ``foreachBatch`` function that writes ``publish(batch, batch_id)`` under ``folder``.
 
-    Snapshots go to ``folder/batch_id=<id>/attempt=<uuid>``; a batch replayed after a failure
-    writes a second attempt with the same rows, and readers take one attempt of the newest batch.
+    Rows go to ``folder/batch_id=<id>/attempt=<uuid>``, and only when they are complete is the attempt
+    entered in the list of finished ones. A batch replayed after a failure writes another attempt with
+    the same rows; readers take one finished attempt of each batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = publish(batch, batch_id)
-        rows.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        publish(batch, batch_id).write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={attempt}")
+        done = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+        done.coalesce(1).write.mode("append").parquet(f"{folder}-finished")
 
     return write
 
 
+def finished_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """One finished attempt of each batch: ``batch_id, attempt``."""
+    return spark.read.parquet(f"{folder}-finished").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest published snapshot (one attempt of the highest batch id)."""
-    snaps = spark.read.parquet(folder)
-    newest = snaps.agg(F.max("batch_id").alias("b")).first()["b"]
-    at_newest = snaps.filter(F.col("batch_id") == newest)
-    attempt = at_newest.agg(F.min("attempt").alias("a")).first()["a"]
-    return at_newest.filter(F.col("attempt") == attempt).drop("batch_id", "attempt")
+    """The rows that the newest finished batch published."""
+    newest = finished_attempts(spark, folder).orderBy(F.desc("batch_id")).first()
+    return spark.read.parquet(f"{folder}/batch_id={newest['batch_id']}/attempt={newest['attempt']}")
+
+
+def all_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that all finished batches published; a key that changed again has several."""
+    rows = spark.read.parquet(folder).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return rows.join(finished_attempts(spark, folder), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

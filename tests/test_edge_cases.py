@@ -3,8 +3,13 @@ spaces, orphan and null ids, counts exactly at the thresholds, unreadable rating
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
+from rankstats.functions.fields import read_event_time
+from rankstats.plans import approx as A
 from rankstats.plans import corpus as C
 from rankstats.plans import movies as M
 from rankstats.plans import pairs as P
@@ -191,13 +196,70 @@ def test_reports_take_separate_locations(spark, ratings_dir, scratch):
     ]
 
 
-def test_large_results_are_numbered_by_ranges(spark, scratch):
-    from pyspark.sql import functions as F
+def test_results_are_numbered_by_ranges(spark, scratch):
+    from rankstats.operators.ranking import dense_index
+
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("n"))
+    got = dense_index(rows, [F.col("n").desc()], "idx", f"{scratch}/ranges-{uuid.uuid4().hex}").collect()
+    assert {r["n"]: r["idx"] for r in got} == {n: 999 - n for n in range(1000)}
+    assert dense_index(rows.limit(0), ["n"], "idx", f"{scratch}/ranges-{uuid.uuid4().hex}").count() == 0
+
+
+@pytest.fixture
+def lines_dir(spark, scratch):
+    """A function that writes corpus lines and returns their folder."""
+
+    def write(rows: list[tuple[int, str, str | None]]) -> str:
+        folder = f"{scratch}/lines-{uuid.uuid4().hex}"
+        spark.createDataFrame(rows, "line_id long, corpus string, text string").write.parquet(f"{folder}/corpus_lines.parquet")
+        return folder
+
+    return write
+
+
+BIG = 1 << 61
+FEW_LINES = [
+    (BIG + 3, "a", "red red blue"),
+    (BIG + 4, "a", None),
+    (BIG + 9, "b", "red don't  x"),
+    (BIG + 12, "b", "blue sky"),
+    (BIG + 20, "b", "blue sky"),
+    (BIG + 21, "c", " \t"),
+]
+
+
+def test_lines_with_large_ids_are_sharded_exactly(spark, lines_dir):
+    folder = lines_dir(FEW_LINES)
+    shards = {r["line_id"] - BIG: r["shard"] for r in S.shard_corpus_lines(spark, folder, shards=4).collect()}
+    assert shards == {3: 0, 4: 0, 9: 1, 12: 1, 20: 2, 21: 2}
+    assert all(r["matches"] for r in S.sharding_sweep(spark, folder).collect())
+    assert S.top_k_words_sharded(spark, folder, k=2).collect() == [("blue", 3), ("red", 3)]
+    assert S.reconcile_shards(spark, folder, shards=4).collect() == [(6, 6, 3, True)]
+
+
+def test_line_statistics_worked_out_by_hand(spark, lines_dir):
+    folder = lines_dir(FEW_LINES)
+    frequency = {r["word"]: (r["count"], r["lines"], r["corpora"]) for r in C.word_document_frequency(spark, folder).collect()}
+    assert frequency == {"red": (3, 2, 2), "blue": (3, 3, 2), "sky": (2, 2, 1), "don": (1, 1, 1), "t": (1, 1, 1), "x": (1, 1, 1)}
+    assert sorted(C.rare_words(spark, folder).collect()) == [(w, BIG + 9, "b") for w in ("don", "t", "x")]
+    assert C.repeated_lines(spark, folder).collect() == [("blue sky", 2, 1, BIG + 12)]
+    assert C.top_k_words_first_seen(spark, folder, k=3).collect() == [(1, "red", 3), (2, "blue", 3), (3, "sky", 2)]
+    tokens = {r["corpus"]: tuple(r)[1:] for r in C.tokenizer_comparison(spark, folder).collect()}
+    assert tokens == {"a": (3, 3, 0, 3, 0), "b": (8, 8, 1, 6, 0), "c": (0, 3, 3, 0, 0)}
+
+
+def test_flat_vocabulary_still_has_frequent_words(spark, lines_dir):
+    def letters(n: int) -> str:
+        return "".join(chr(97 + int(d)) for d in f"{n:05}")
+
+    folder = lines_dir([(i, "a", " ".join(letters(i * 100 + j) for j in range(100))) for i in range(200)])
+    found = A.approx_top_k_words(spark, folder).collect()
+    assert len(found) == 100
+    assert all(0 <= r["count_approx"] <= 1 for r in found)
 
-    from rankstats.operators.ranking import index_rows
 
-    df = spark.range(2000).select((F.col("id") * 7 % 2000).alias("k"))
-    small = index_rows(df, ["k"], "idx", f"{scratch}/index-small")
-    large = index_rows(df, ["k"], "idx", f"{scratch}/index-large", small_limit=10)
-    for got in (small, large):
-        assert sorted((r["idx"], r["k"]) for r in got.collect()) == [(i, i) for i in range(2000)]
+def test_epoch_seconds_of_any_length(spark):
+    texts = ["1500000000", "0001500000000", "0" * 30 + "7", "9223372036855", "9" * 25, "-5", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    seconds = [r[1] for r in rows.select("i", F.unix_seconds(read_event_time("t"))).orderBy("i").collect()]
+    assert seconds == [1500000000, 1500000000, 7, None, None, None, None]

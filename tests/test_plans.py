@@ -78,12 +78,10 @@ def test_no_python_evaluation(spark, data, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_no_spreading_when_the_scan_has_enough_tasks(spark, scratch):
+@pytest.mark.parametrize("files", [1, 24])
+def test_scans_are_not_reshuffled(spark, scratch, files):
     from rankstats.sources.tables import read_reviews
 
-    folder = f"{scratch}/many-files"
-    read_reviews(spark, table_dir("sf0.01")).repartition(24).write.parquet(f"{folder}/reviews.parquet")
-    many = plan(read_reviews(spark, folder))
-    few = plan(read_reviews(spark, table_dir("sf0.01")))
-    assert "RoundRobinPartitioning" not in many
-    assert "RoundRobinPartitioning" in few
+    folder = f"{scratch}/{files}-files"
+    read_reviews(spark, table_dir("sf0.001")).repartition(files).write.parquet(f"{folder}/reviews.parquet")
+    assert "Exchange" not in plan(read_reviews(spark, folder))

@@ -84,6 +84,7 @@ def test_tables_replace_external_only(spark, scratch):
     assert spark.table("replace_check").count() == 2
     assert first.count() == 3 and second.count() == 2
     spark.range(1).write.saveAsTable("managed_check")
-    with pytest.raises(ValueError):
-        save_table(df, "managed_check", f"{scratch}/managed_check")
-    assert spark.table("managed_check").count() == 1
+    save_table(df, "managed_check", f"{scratch}/managed_check")
+    assert spark.table("managed_check").count() == df.count()
+    aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("managed_check_replaced_")]
+    assert [spark.table(name).count() for name in aside] == [1]

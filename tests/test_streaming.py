@@ -111,3 +111,39 @@ def test_live_reports_survive_restart(spark, scratch, name, job, batch):
             os.link(f"{landing}/wave1/{f}", f"{landing}/feed/w1-{f}")
     got = job(spark, f"{landing}/feed", work_dir=work, pattern="w*-part-*.parquet", max_files_per_trigger=2)
     assert_same_rows(rows_of_spark(got), rows_of_spark(batch(spark, odd)))
+
+
+STREAMS = [
+    S.stream_ingest_reviews,
+    S.stream_late_reviews,
+    S.stream_dedupe_reviews,
+    S.stream_review_counts,
+    S.stream_word_count,
+    S.stream_most_reviewed,
+    S.stream_top_rated,
+    S.stream_daily_review_counts,
+]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
+def test_stream_of_a_folder_of_part_files_equals_stream_of_one_file(spark, scratch, job):
+    folder = f"{scratch}/folders-{job.__name__}"
+    for table in ("reviews", "movies", "corpus_lines"):
+        spark.read.parquet(f"{table_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_spark(job(spark, table_dir("sf0.001"))))
+
+
+def test_unfinished_attempts_are_not_read(spark, scratch):
+    from rankstats.streaming.runtime import all_changes, batch_writer, latest_snapshot
+
+    folder = f"{scratch}/attempts"
+    write = batch_writer(folder, lambda batch, _: batch)
+    write(spark.range(10), 0)
+    write(spark.range(10), 0)
+    # A later batch that was cut off before it was entered as finished.
+    spark.range(3).write.parquet(f"{folder}/batch_id=1/attempt=0")
+    assert latest_snapshot(spark, folder).count() == 10
+    assert all_changes(spark, folder).count() == 10
+    write(spark.range(4), 1)
+    assert latest_snapshot(spark, folder).count() == 4
+    assert all_changes(spark, folder).count() == 14
