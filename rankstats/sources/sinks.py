@@ -7,7 +7,6 @@ case Spark's overwrite mode replaces the earlier output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,27 +77,6 @@ def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_bucketed_table(
-    df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int
-) -> DataFrame:
-    """Save ``df`` as the named table at a new ``path``, bucketed and sorted by ``keys``.
-
-    Later joins and groupings on ``keys`` read the table already partitioned and skip the
-    shuffle of its side. Any earlier table of that name is unregistered first; its files stay.
-    """
-    spark = df.sparkSession
-    _unregister(spark, name)
-    (
-        df.write.mode("errorifexists")
-        .format("parquet")
-        .bucketBy(buckets, *keys)
-        .sortBy(*keys)
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name)
-
-
 def drop_tables(spark: SparkSession, *names: str) -> None:
     """Unregister the named external tables or views if they exist; their files stay."""
     for name in names:

@@ -6,6 +6,8 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from rankstats.plans import approx as A
 from rankstats.plans import corpus as C
 from rankstats.plans import ingest as I
@@ -104,3 +106,30 @@ def test_vocabulary_size_within_bound(spark, duck, dataset):
         _, w, dcount = by_key.get(key, (key, 0, 0))
         assert words == w
         assert abs(distinct - dcount) <= max(1, 0.05 * dcount)
+
+
+def _land(spark, folder: str, rows: list[tuple]) -> None:
+    columns = "user_id string, movie_id string, rating string, rated_at string, ingested_at string, source_file string"
+    landed = spark.createDataFrame(rows, columns).withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    landed.write.mode("append").parquet(f"{folder}/reviews.parquet")
+
+
+def test_kept_tables_take_each_file_once(spark, scratch):
+    data, latest, stats = (f"{scratch}/kept-{name}" for name in ("landing", "latest", "stats"))
+    day = "2020-01-0{} 00:00:00"
+    _land(spark, data, [("u", "1", "4", "100", day.format(1), "a"), ("u", "1", "4", "100", day.format(1), "a"), ("v", "1", None, "", day.format(1), "a")])
+
+    def results() -> tuple[dict, dict]:
+        best = {(r[0], r[1]): r[2] for r in I.upsert_latest_ratings(spark, data, latest).collect()}
+        return best, {r[0]: tuple(r)[1:] for r in I.incremental_movie_stats_merge(spark, data, stats).collect()}
+
+    first = results()
+    assert first == ({("u", "1"): 4.0, ("v", "1"): None}, {"1": (3, 2, 8.0, 4.0)})
+    assert results() == first
+    # A late record with an older time, a newer one, and a new movie; one row is rejected by the first job.
+    _land(spark, data, [("u", "1", "1", "50", day.format(2), "b"), ("v", "1", "3", "60", day.format(2), "b"), ("v", "2", "bad", "70", day.format(2), "b")])
+    # A version that was cut off before it was finished doesn't count.
+    spark.range(1).write.parquet(f"{stats}/version=2-0/target")
+    second = results()
+    assert second == ({("u", "1"): 4.0, ("v", "1"): 3.0}, {"1": (5, 4, 12.0, 3.0), "2": (1, 0, None, None)})
+    assert results() == second
