@@ -8,10 +8,12 @@ folder holding ``<name>.parquet``; the ``fmt`` argument reads the same table fro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankstats.sources.storage import materialize
+
 # One delivered review record, every field as landed text plus landing metadata.
 REVIEWS_SCHEMA = T.StructType(
     [
@@ -93,6 +95,39 @@ def read_text_files(spark: SparkSession, path: str, whole_file: bool = False) ->
     return df.select(F.col("_metadata.file_path").alias("corpus"), F.col("value").alias("text"))
 
 
+def number_text_lines(spark: SparkSession, path: str, work_path: str) -> DataFrame:
+    """Plain text files as ordered lines: ``line_id, corpus, line_no, text``.
+
+    ``corpus`` is the file, ``line_no`` a line's place in it from 0, and ``line_id`` a number over all
+    files that rises with both. Files are read in splits; the lines are written once to ``work_path``
+    with their split and their place in it, and the splits' sizes, one small row each, tell where a
+    split begins. So a file of any size is numbered by many tasks.
+    """
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("corpus"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seen"),
+        F.col("value").alias("text"),
+    )
+    lines = materialize(raw, work_path)
+    sizes = lines.groupBy("corpus", "split").agg(F.count(F.lit(1)).alias("n"))
+    in_file = Window.partitionBy("corpus").orderBy("split")
+    over_all = Window.orderBy("corpus", "split")
+    starts = sizes.select(
+        "corpus",
+        "split",
+        (F.sum("n").over(in_file) - F.col("n")).alias("file_start"),
+        (F.sum("n").over(over_all) - F.col("n")).alias("start"),
+    )
+    place = F.row_number().over(Window.partitionBy("corpus", "split").orderBy("seen")) - 1
+    return lines.withColumn("place", place).join(starts, ["corpus", "split"]).select(
+        (F.col("start") + F.col("place")).alias("line_id"),
+        "corpus",
+        (F.col("file_start") + F.col("place")).alias("line_no"),
+        "text",
+    )
+
+
 def read_csv_with_header(
     spark: SparkSession,
     path: str,

@@ -88,3 +88,42 @@ def test_tables_replace_external_only(spark, scratch):
     assert spark.table("managed_check").count() == df.count()
     aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("managed_check_replaced_")]
     assert [spark.table(name).count() for name in aside] == [1]
+
+
+def test_word_jobs_run_on_text_files(spark, scratch):
+    from rankstats.plans import corpus, ingest, shards
+
+    folder = f"{scratch}/raw-text"
+    os.makedirs(folder)
+    texts = {"a.txt": "red blue\r\n\nred\n", "b.txt": "".join(f"line {i} green\n" for i in range(3000)) + "end", "c.txt": ""}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as file:
+            file.write(text)
+    # Small splits put the second file's lines in many tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = ingest.ingest_text_files(spark, folder, f"{scratch}/text-tables").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = {}
+    for r in sorted(lines, key=lambda r: r["line_id"]):
+        files.setdefault(r["corpus"].rpartition("/")[2], []).append((r["line_no"], r["text"]))
+    assert len({r["line_id"] for r in lines}) == len(lines)
+    assert files == {n: list(enumerate(t.removesuffix("\n").split("\n"))) for n, t in texts.items() if t}
+    assert corpus.top_k_words(spark, f"{scratch}/text-tables", k=2).collect() == [("green", 3000), ("line", 3000)]
+    assert shards.top_k_words_sharded(spark, f"{scratch}/text-tables", k=3, shards=7).collect()[2] == ("red", 2)
+
+
+def test_movie_jobs_run_on_csv_files(spark, scratch):
+    from rankstats.plans import ingest, movies
+
+    folder = f"{scratch}/raw-csv"
+    os.makedirs(folder)
+    with open(f"{folder}/ratings.csv", "w") as file:
+        file.write("userId,movieId,rating,timestamp\n" + "".join(f"{u},7,{4 + u % 2}.0,150000000{u % 10}\n" for u in range(12)) + "1,8,5,\n")
+    with open(f"{folder}/movies.csv", "w") as file:
+        file.write('movieId,title,genres\n7,"Harbor, ""The"" (1999)",Drama|War\n8,Other,\n')
+    ingest.ingest_csv_files(spark, f"{folder}/ratings.csv", f"{folder}/movies.csv", f"{scratch}/csv-tables")
+    best = ("7", 12, 'Harbor, "The" (1999)', "Drama|War")
+    assert [tuple(r)[1:] for r in movies.most_reviewed(spark, f"{scratch}/csv-tables").collect()] == [best]
+    assert [(r["movie_id"], r["avg_rating"]) for r in movies.top_rated(spark, f"{scratch}/csv-tables").collect()] == [("7", 4.5)]
