@@ -640,3 +640,56 @@ WITH b AS (SELECT (1::BIGINT << (length(bin(count)) - 1)) AS min_count, count(*)
 SELECT min_count, min_count * 2 - 1 AS max_count, words, occurrences,
        occurrences / sum(occurrences) OVER () AS share FROM b
 """
+
+
+def top_k_phrases(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent two-word phrases: ``phrase, count``; ties by phrase ascending.
+
+    A phrase is two neighbouring white-space tokens of a line; blanks between them don't matter.
+    """
+    words = F.filter(whitespace_tokens("text"), lambda t: t != "")
+    lines = read_corpus_lines(spark, data_dir).select(words.alias("w")).filter(F.size("w") > 1)
+    phrases = F.zip_with(
+        F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1), lambda a, b: F.concat_ws(" ", a, b)
+    )
+    return top_k_by_count(lines.select(F.explode(phrases).alias("phrase")).groupBy("phrase").count(), k, key="phrase")
+
+
+TOP_K_PHRASES_SQL = """
+WITH l AS (
+  SELECT list_filter(string_split_regex(text, '[ \\t\\n\\x0B\\f\\r]'), lambda x: x <> '') AS w
+  FROM corpus_lines WHERE text IS NOT NULL)
+SELECT phrase, count(*)::BIGINT AS count
+FROM (SELECT unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS phrase FROM l)
+GROUP BY phrase ORDER BY count DESC, phrase LIMIT 100
+"""
+
+
+def word_count_by_line_length(
+    spark: SparkSession, data_dir: str, short: int = 200, medium: int = 10_000, out_dir: str | None = None
+) -> DataFrame:
+    """Word counts of each file by the length of the line: ``corpus, line_length, word, count``.
+
+    Lines of up to ``short`` characters are short, up to ``medium`` medium, and others very long, as in
+    files with a paragraph on each line. Also writes lines and words of each file and class.
+    """
+    length = F.coalesce(F.length("text"), F.lit(0))
+    line_length = F.when(length <= short, "short").when(length <= medium, "medium").otherwise("very long")
+    lines = read_corpus_lines(spark, data_dir).withColumn("line_length", line_length)
+    group = ["corpus", "line_length"]
+    words = F.coalesce(F.size(alpha_words("text")), F.lit(0))
+    summary = lines.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.when(F.col("text").isNotNull(), words).otherwise(0)).alias("words")
+    )
+    summary.write.parquet(out_dir or f"{run_folder(spark, 'word_count_by_line_length')}/summary")
+    return explode_tokens(lines, keep=group).groupBy(*group, "word").count()
+
+
+WORD_COUNT_BY_LINE_LENGTH_SQL = """
+SELECT corpus, line_length, word, count(*)::BIGINT AS count
+FROM (SELECT corpus, CASE WHEN length(text) <= 200 THEN 'short' WHEN length(text) <= 10000 THEN 'medium'
+                          ELSE 'very long' END AS line_length,
+             unnest(regexp_extract_all(text, '[A-Za-z]+')) AS word
+      FROM corpus_lines)
+GROUP BY ALL
+"""

@@ -312,3 +312,38 @@ b AS (SELECT (1::BIGINT << (length(bin(n)) - 1)) AS min_reviews, count(*)::BIGIN
       FROM c GROUP BY 1)
 SELECT min_reviews, min_reviews * 2 - 1 AS max_reviews, movies, reviews, reviews / sum(reviews) OVER () AS share FROM b
 """
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers of each starting month still review in later months.
+
+    Columns: ``cohort`` (month of a reviewer's first review), ``months_later``, ``reviewers`` active then,
+    ``cohort_size`` and ``share``. Months are UTC months of review time.
+    """
+    active = (
+        _reviews(spark, data_dir)
+        .filter(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
+        .select("user_id", utc_month("rated_at").alias("month"))
+        .distinct()
+    )
+    # A reviewer has at most one row for each month.
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = (
+        active.withColumn("cohort", first)
+        .groupBy("cohort", later.cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("reviewers"))
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("reviewers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("reviewers") / F.col("cohort_size"))
+
+
+REVIEWER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', rated_at)::DATE AS month
+           FROM ({TYPED_REVIEWS_SQL}) WHERE user_id IS NOT NULL AND rated_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, count(*)::BIGINT AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_later, count(*)::BIGINT AS reviewers,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY 1, 2
+"""

@@ -34,6 +34,8 @@ CASES = [
     (C.token_top100_reports, C.TOKEN_TOP100_REPORTS_SQL),
     (C.vocabulary_by_word, C.VOCABULARY_BY_WORD_SQL),
     (C.word_frequency_bands, C.WORD_FREQUENCY_BANDS_SQL),
+    (C.top_k_phrases, C.TOP_K_PHRASES_SQL),
+    (C.word_count_by_line_length, C.WORD_COUNT_BY_LINE_LENGTH_SQL),
 ]
 
 
