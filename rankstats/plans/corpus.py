@@ -693,3 +693,38 @@ FROM (SELECT corpus, CASE WHEN length(text) <= 200 THEN 'short' WHEN length(text
       FROM corpus_lines)
 GROUP BY ALL
 """
+
+
+def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``corpus, rank, word, count, word_files, score``.
+
+    The score is a word's count in the file times the logarithm of all files over those that have the word,
+    so words that occur in every file are never listed.
+    """
+    folder = run_folder(spark, "distinctive_words")
+    counts = materialize(word_count_per_corpus(spark, data_dir), f"{folder}/counts")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("word_files"))
+    files = read_corpus_lines(spark, data_dir).agg(F.count_distinct("corpus").alias("files"))
+    score = F.round(F.col("count") * F.log(F.col("files") / F.col("word_files")), 6)
+    scored = (
+        counts.join(spread, "word")
+        .crossJoin(F.broadcast(files))
+        .filter(F.col("word_files") < F.col("files"))
+        .withColumn("score", score)
+    )
+    return top_k_per_group(scored, "corpus", k, by_count_then_key("score")).select(
+        "corpus", "rank", "word", "count", "word_files", "score"
+    )
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_CORPUS_SQL}),
+w AS (SELECT word, count(*)::BIGINT AS word_files FROM c GROUP BY word),
+s AS (SELECT corpus, word, count, word_files,
+             round(count * ln((SELECT count(DISTINCT corpus) FROM corpus_lines) / word_files), 6) AS score
+      FROM c JOIN w USING (word)
+      WHERE word_files < (SELECT count(DISTINCT corpus) FROM corpus_lines))
+SELECT corpus, rank, word, count, word_files, score
+FROM (SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY score DESC, word)::INTEGER AS rank FROM s)
+WHERE rank <= 10
+"""

@@ -136,3 +136,35 @@ SELECT word, sum(count)::BIGINT AS count FROM (
   SELECT word, count FROM ({PARSED_PAIRS_SQL}) WHERE valid)
 GROUP BY word
 """
+
+
+def vocabulary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less often each word is used in the corpus than in the stored counts.
+
+    Columns: ``word, corpus_count, stored_count, corpus_share, stored_share, ratio``. Shares are of the
+    column's total; ``ratio`` is null for words that the stored counts lack.
+    """
+    here = word_count(spark, data_dir).withColumnRenamed("count", "corpus_count")
+    there = merge_count_pairs(spark, data_dir).select("word", F.col("count").alias("stored_count"))
+    both = here.join(there, "word", "full_outer").na.fill(0, ["corpus_count", "stored_count"])
+    both = materialize(both, f"{run_folder(spark, 'vocabulary_shift')}/counts")
+    totals = both.agg(F.sum("corpus_count").alias("corpus_total"), F.sum("stored_count").alias("stored_total"))
+    shares = both.crossJoin(F.broadcast(totals)).select(
+        "word",
+        "corpus_count",
+        "stored_count",
+        F.try_divide("corpus_count", "corpus_total").alias("corpus_share"),
+        F.try_divide("stored_count", "stored_total").alias("stored_share"),
+    )
+    return shares.withColumn("ratio", F.try_divide("corpus_share", "stored_share"))
+
+
+VOCABULARY_SHIFT_SQL = f"""
+WITH b AS (
+  SELECT coalesce(h.word, t.word) AS word, coalesce(h.count, 0)::BIGINT AS corpus_count,
+         coalesce(t.count, 0)::BIGINT AS stored_count
+  FROM ({WORD_COUNT_SQL}) h FULL JOIN ({MERGE_COUNT_PAIRS_SQL}) t ON h.word = t.word),
+s AS (SELECT *, corpus_count / nullif(sum(corpus_count) OVER (), 0) AS corpus_share,
+             stored_count / nullif(sum(stored_count) OVER (), 0) AS stored_share FROM b)
+SELECT *, corpus_share / nullif(stored_share, 0) AS ratio FROM s
+"""

@@ -35,6 +35,7 @@ CASES = [
     (C.vocabulary_by_word, C.VOCABULARY_BY_WORD_SQL),
     (C.word_frequency_bands, C.WORD_FREQUENCY_BANDS_SQL),
     (C.top_k_phrases, C.TOP_K_PHRASES_SQL),
+    (C.distinctive_words, C.DISTINCTIVE_WORDS_SQL),
     (C.word_count_by_line_length, C.WORD_COUNT_BY_LINE_LENGTH_SQL),
 ]
 

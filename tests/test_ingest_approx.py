@@ -19,6 +19,7 @@ CASES = [
     (I.review_rejects, I.REVIEW_REJECTS_SQL),
     (I.ingest_movies, I.INGEST_MOVIES_SQL),
     (I.merge_movie_listings, I.MERGE_MOVIE_LISTINGS_SQL),
+    (I.rating_history, I.RATING_HISTORY_SQL),
     (I.upsert_latest_ratings, I.UPSERT_LATEST_RATINGS_SQL),
     (I.incremental_movie_stats_merge, I.INCREMENTAL_MOVIE_STATS_MERGE_SQL),
 ]
