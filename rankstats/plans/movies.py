@@ -10,9 +10,12 @@ reviews is collapsed by partial aggregation on the map side and never skews a jo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankstats.functions.fields import clean_text, read_decimal
 from rankstats.functions.formats import csv_line
 from rankstats.operators.ranking import dense_index, index_small, top_k, top_k_per_group
 from rankstats.operators.ratings import (
@@ -27,7 +30,7 @@ from rankstats.operators.ratings import (
 )
 from rankstats.sources.sinks import write_csv_report
 from rankstats.sources.storage import materialize, run_folder
-from rankstats.sources.tables import read_movies, read_reviews
+from rankstats.sources.tables import read_csv_with_header, read_movies, read_reviews
 
 REPORT_COLUMNS = ["movie_id", "title", "genres"]
 
@@ -99,12 +102,14 @@ def report_lines(rows: DataFrame, header: str, columns: list[str]) -> DataFrame:
     return head.unionByName(body)
 
 
-def most_reviewed_lines(rows: DataFrame) -> DataFrame:
-    return report_lines(rows, MOST_REVIEWED_HEADER, ["movie_id", "count", "title", "genres"])
+def most_reviewed_lines(rows: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    columns = ["movie_id", "count", "title", "genres", *further]
+    return report_lines(rows, ",".join([MOST_REVIEWED_HEADER, *further]), columns)
 
 
-def top_rated_lines(rows: DataFrame) -> DataFrame:
-    return report_lines(rows, TOP_RATED_HEADER, ["movie_id", "avg_rating", "count", "title", "genres"])
+def top_rated_lines(rows: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    columns = ["movie_id", "avg_rating", "count", "title", "genres", *further]
+    return report_lines(rows, ",".join([TOP_RATED_HEADER, *further]), columns)
 
 
 def most_reviewed_csv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -156,19 +161,48 @@ def rating_reports(
     session carries the cluster to run on; reviews are read from ``data_dir`` and the catalog
     from ``movies_dir`` (default: the same folder).
     """
-    folder = run_folder(spark, "rating_reports")
-    stats = materialize(movie_stats(_reviews(spark, data_dir)), f"{folder}/stats")
+    movies = complete_movies(_movies(spark, movies_dir or data_dir))
+    reviews = _reviews(spark, data_dir)
+    return _write_reports(reviews, movies, "rating_reports", k, count_above, avg_above, out_dir, replace)
+
+
+def reports_from_csv_files(
+    spark: SparkSession, reviews_path: str, movies_path: str, k: int = 10, count_above: int = 10,
+    avg_above: float = 4.0, out_dir: str | None = None, replace: bool = False,
+) -> DataFrame:
+    """The reports of ``rating_reports`` straight from CSV files, with every column of the catalog.
+
+    Reviews have a header with ``movieId`` and ``rating``, the catalog one with ``movieId, title, genres`` and
+    any further columns, which follow in the result. A catalog line with an empty field matches nothing.
+    """
+    landed = read_csv_with_header(spark, reviews_path, trim=False, multi_line=True)
+    reviews = landed.select(
+        clean_text("movieId").alias("movie_id"), read_decimal(clean_text("rating")).alias("rating")
+    )
+    catalog = read_csv_with_header(spark, movies_path, trim=False, multi_line=True).withColumnRenamed("movieId", "movie_id")
+    catalog = catalog.select(*[clean_text(f"`{c}`").alias(c) for c in catalog.columns]).na.drop("any")
+    return _write_reports(reviews, catalog, "reports_from_csv_files", k, count_above, avg_above, out_dir, replace)
+
+
+def _write_reports(
+    reviews: DataFrame, movies: DataFrame, job: str, k: int, count_above: int, avg_above: float,
+    out_dir: str | None, replace: bool,
+) -> DataFrame:
+    """Build both reports with all columns of ``movies`` and write each as a CSV file."""
+    folder = run_folder(reviews.sparkSession, job)
+    further = [c for c in movies.columns if c not in REPORT_COLUMNS]
+    stats = materialize(movie_stats(reviews), f"{folder}/stats")
     most = top_k(stats, k, [F.col("count").desc(), F.col("movie_id").asc_nulls_first()]).select(
         F.lit("most_reviewed").alias("report"), "movie_id", F.lit(None).cast("double").alias("avg_rating"), "count"
     )
     best = above_thresholds(stats.filter(F.col("movie_id").isNotNull()), count_above, avg_above).select(
         F.lit("top_rated").alias("report"), "movie_id", "avg_rating", "count"
     )
-    rows = enrich(most.unionByName(best), _movies(spark, movies_dir or data_dir))
+    rows = most.unionByName(best).join(movies, "movie_id")
     measure = F.when(F.col("report") == "most_reviewed", F.col("count").cast("double")).otherwise(
         F.col("avg_rating")
     )
-    order = [F.col("report").asc(), measure.desc()] + [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]
+    order = [F.col("report").asc(), measure.desc()] + [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS + further]
     indexed = dense_index(rows, order, "position", f"{folder}/index")
     starts = indexed.groupBy("report").agg(F.min("position").alias("start"))
     result = materialize(
@@ -180,18 +214,13 @@ def rating_reports(
             "count",
             "title",
             "genres",
+            *further,
         ),
         f"{folder}/result",
     )
-    base = out_dir or folder
-    write_csv_report(
-        most_reviewed_lines(result.filter(F.col("report") == "most_reviewed")),
-        f"{base}/most_reviewed.csv",
-        replace,
-    )
-    write_csv_report(
-        top_rated_lines(result.filter(F.col("report") == "top_rated")), f"{base}/top_rated.csv", replace
-    )
+    for report, render in (("most_reviewed", most_reviewed_lines), ("top_rated", top_rated_lines)):
+        lines = render(result.filter(F.col("report") == report), further)
+        write_csv_report(lines, f"{out_dir or folder}/{report}.csv", replace)
     return result
 
 
