@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder for job data: its checkpoint folder, else its warehouse."""
+    """The session's shared folder for job data: its checkpoint folder, else its warehouse.
+
+    On a cluster a warehouse on a local path is refused, as each executor would write to its own disk.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -25,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
