@@ -3,12 +3,13 @@
 Strings that are equal have the same least hash among their short stretches. So texts are cut into segments of
 consecutive strings with the same least hash, and equal strings always meet under that hash, though only the
 segments' hashes and places are shuffled. A segment that an earlier document has as a whole is done with. Where
-documents share the least hash but not the segment, the segments' text is compared.
+documents share the least hash and enough of what lies on one side of it, but not the segment, the segments' text is compared.
 
-That is the work of a suffix array over the collection of such segments, built column by column. Each round puts
-one more symbol in front of all suffixes: sorting them by that symbol, the collection's Burrows-Wheeler transform,
-keeps them in order, and the common prefixes of neighbours follow from those of the round before. Neighbours that
-share the whole length are occurrences of one string, and the earliest document keeps it.
+That is the work of a suffix array over the collection of these strings, built column by column: each round puts
+one more symbol in front of every string's suffix, and the column of the collection's Burrows-Wheeler transform
+that these symbols make gives the next order and the common prefixes. As all strings have the same length, only
+the newest column is needed. Equal strings end up side by side, and the earliest document keeps them. Segments
+reach a task sorted, through Spark's shuffle files, and are read in sequence.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ LENGTH = 50
 STRETCH = 16
 #: Strings of a segment at most: long runs of one character would make endless ones.
 SEGMENT = 64
+#: Bytes that a string has on one side of any stretch in it at least.
+SIDE = (LENGTH - STRETCH + 1) // 2
 #: Bytes of text whose segments one task sorts, and segments whose suffixes are sorted together.
 PART_BYTES = 16 << 20
-TOGETHER = 4096
+TOGETHER = 1024
 #: Segments with the same least hash that are compared as they are. More are cut into single strings, dealt out by
 #: hash, so that a common phrase doesn't end up in one task.
 CROWD = 20_000
@@ -60,13 +63,22 @@ def sliding_least(h: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Segments of texts: text number, first string's place, number of strings, least hash, and hash of the text."""
+    """Segments of texts: text number, first string's place, number of strings, least hash, hash of the text, and sides.
+
+    A string holds the stretch with the least hash and, on one side of it, ``SIDE`` bytes at least. The sides are
+    short hashes of so many bytes to the left and to the right. They are 0 where the segment ends before, and 1
+    where the stretch occurs more than once, so that it has no one place.
+    """
     lengths = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint16, np.uint16))
     hashes = stretch_hashes(data)
-    least = sliding_least(hashes, LENGTH - STRETCH + 1)
+    width = LENGTH - STRETCH + 1
+    # The last six bits tell where the least hash of a string lies.
+    marked = (hashes & ~np.uint64(63)) | (np.arange(len(hashes), dtype=np.uint64) & np.uint64(63))
+    marked = sliding_least(marked, width)
+    least = marked >> np.uint64(6)
     owner = np.repeat(np.arange(len(texts)), lengths)
     inside = owner[: len(least)] == owner[LENGTH - 1 :]
     new = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]) | (owner[1 : len(least)] != owner[: len(least) - 1])
@@ -82,8 +94,20 @@ def cut_segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     whole = count.astype(np.uint64) * FACTORS[2]
     for i in range(-(-(SEGMENT + LENGTH) // STRETCH)):
         whole = (whole ^ (whole >> np.uint64(29))) * FACTORS[3 + i] + hashes[np.minimum(first + i * STRETCH, end)]
+    place = first + (((marked[first] & np.uint64(63)).astype(np.int64) - first) & 63)
+    several = count > width
+    for step in range(1, width):
+        for other in (np.maximum(place - step, first), np.minimum(place + step, end)):
+            several |= (other != place) & (hashes[other] >> np.uint64(6) == least[first])
+
+    def side(a: np.ndarray, b: np.ndarray, there: np.ndarray) -> np.ndarray:
+        mixed = (hashes[np.where(there, a, 0)] ^ (hashes[np.where(there, b, 0)] * FACTORS[1])) >> np.uint64(48)
+        return np.where(several, 1, np.where(there, np.maximum(mixed, 2), 0)).astype(np.uint16)
+
+    left = side(place - SIDE, place - SIDE + 1, place - SIDE >= first)
+    right = side(place + SIDE, place + SIDE - 1, place + SIDE <= end)
     text = owner[first]
-    return text, first - (np.cumsum(lengths) - lengths)[text], count, least[first], whole
+    return text, first - (np.cumsum(lengths) - lengths)[text], count, least[first], whole, left, right
 
 
 def same_as_before(*columns: np.ndarray) -> np.ndarray:
@@ -94,69 +118,69 @@ def same_as_before(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(min(1, len(columns[0])), bool), same])
 
 
-def settle(least: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def settle(
+    least: np.ndarray, whole: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which segments an earlier document has as a whole, which must be compared, and with how many others."""
     order = np.lexsort((ids, whole, least))
-    least, whole, ids = least[order], whole[order], ids[order]
-    group = np.cumsum(~same_as_before(least)) - 1
-    kind = np.cumsum(~same_as_before(least, whole)) - 1
-    first = np.flatnonzero(~same_as_before(kind))
-    earliest = ids[first][kind]
-    repeated = ids > earliest
-    heads = np.flatnonzero(~same_as_before(group))
-    kinds = np.diff(np.append(kind[heads], kind[-1] + 1))
-    shared = np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)
-    open_ = ~repeated & (shared & (kinds > 1))[group]
+    least, whole, ids, left, right = (c[order] for c in (least, whole, ids, left, right))
+    new_group, new_kind = ~same_as_before(least), ~same_as_before(least, whole)
+    group, kind = np.cumsum(new_group) - 1, np.cumsum(new_kind) - 1
+    repeated = ids > ids[new_kind][kind]
+    # From here on each kind of segment counts once, with its earliest document.
+    heads = np.flatnonzero(new_kind)
+    of = group[heads]
+    kinds = np.bincount(of)
+    anywhere = np.bincount(of, left[heads] == 1) > 0
+    groups = np.flatnonzero(new_group)
+    shared = np.minimum.reduceat(ids, groups) != np.maximum.reduceat(ids, groups)
+    close = anywhere[of] & (kinds[of] > 1)
+    for side in (left[heads], right[heads]):
+        by_side = np.lexsort((side, of))
+        same = same_as_before(of[by_side], side[by_side]) & (side[by_side] > 0)
+        close[by_side[same]] = True
+        close[by_side[np.flatnonzero(same) - 1]] = True
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return repeated[back], open_[back], kinds[group][back]
+    return repeated[back], (~repeated & close[kind] & shared[group])[back], kinds[group][back]
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all suffixes of the segments ``data[start:end]`` in order, and their common prefixes with the one before.
+def sort_strings(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the strings of ``LENGTH`` bytes that start there, and equal strings' class numbers.
 
-    A byte that belongs to no segment must follow each. Prefixes are counted up to ``LENGTH``.
+    Each round puts one more symbol in front of what the strings' last columns give so far. The symbols in the
+    order so far are the transform's column; sorting them without changing the order of equal ones gives the
+    next order. Neighbours have all columns in common if they had before and their new symbols are the same.
     """
-    begins = np.repeat(starts, ends - starts + 1)
-    places, common = ends, np.zeros(len(ends), np.uint8)
-    for _ in range(int((ends - starts).max(initial=0))):
-        going = np.flatnonzero(places > begins[places])
-        symbol = data[places[going] - 1]
-        order = np.argsort(symbol, kind="stable")
-        old, symbol = going[order], symbol[order]
-        # Two suffixes with the same new symbol share one more than all that lies between their old places.
-        ranges = [common]
-        while 1 << len(ranges) <= len(common):
-            n = 1 << (len(ranges) - 1)
-            ranges.append(np.minimum(ranges[-1][:-n], ranges[-1][n:]))
-        shared = np.zeros(len(old), np.uint8)
-        same = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
-        low, high = old[same - 1] + 1, old[same] + 1
-        level = np.frexp(high - low)[1] - 1
-        for n in np.flatnonzero(np.bincount(level)):
-            at = np.flatnonzero(level == n)
-            shared[same[at]] = np.minimum(ranges[n][low[at]], ranges[n][high[at] - (1 << n)]) + 1
-        places = np.concatenate([ends, places[old] - 1])
-        common = np.concatenate([np.zeros(len(ends), np.uint8), np.minimum(shared, LENGTH)])
+    common = np.zeros(len(places), np.int32)
+    for column in range(LENGTH - 1, -1, -1):
+        symbols = data[places + column]
+        order = np.argsort(symbols, kind="stable")
+        symbols, places, common = symbols[order], places[order], common[order]
+        common = np.cumsum(~same_as_before(symbols, common), dtype=np.int32)
     return places, common
 
 
 def earlier_strings(segments: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings that a segment with a smaller id has too: segment number, first place, number of strings."""
     lengths = np.array([len(s) for s in segments], np.int64)
-    data = np.frombuffer(b"\n".join(segments) + b"\n", np.uint8)
-    ends = np.cumsum(lengths + 1) - 1
-    places, common = sort_suffixes(data, ends - lengths, ends)
-    owner = np.repeat(np.arange(len(segments)), lengths + 1)
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(segments)), lengths)
+    whole = np.flatnonzero(np.arange(len(data)) <= (starts + lengths - LENGTH)[owner]).astype(np.int32)
+    places, common = sort_strings(data, whole)
     own = ids[owner[places]]
-    heads = np.flatnonzero(common < LENGTH)
-    earliest = np.repeat(np.minimum.reduceat(own, heads), np.diff(np.append(heads, len(own))))
+    heads = np.flatnonzero(~same_as_before(common))
+    earliest = np.minimum.reduceat(own, heads)[common - 1] if len(own) else own
     marked = np.zeros(len(data) + 1, np.int8)
     marked[places[own > earliest]] = 1
     # A segment's last places start no whole string, so runs never touch the next segment.
     edges = np.flatnonzero(np.diff(marked, prepend=0))
     first, after = edges[::2], edges[1::2]
-    return owner[first], first - (ends - lengths)[owner[first]], after - first
+    return owner[first], first - starts[owner[first]], after - first
+
+
+PACKED = ["part", "ids", "at", "strings", "least", "whole", "left", "right"]
 
 
 def record(columns: dict[str, object]) -> pa.RecordBatch:
@@ -176,32 +200,36 @@ def find_segments(docs: DataFrame, parts: int) -> DataFrame:
                 while end < len(texts) and (end == start or size + len(texts[end]) <= 4 << 20):
                     size += len(texts[end])
                     end += 1
-                text, at, strings, least, whole = cut_segments(texts[start:end])
+                text, at, strings, least, whole, left, right = cut_segments(texts[start:end])
                 part = (least >> np.uint64(20)) % np.uint64(parts)
                 order = np.argsort(part, kind="stable")
                 edges = np.flatnonzero(np.diff(part[order])) + 1
                 pieces = [
                     np.split(c[order], edges)
-                    for c in (ids[start:end][text], at.astype("<u4"), strings.astype(np.uint8), least, whole)
+                    for c in (ids[start:end][text], at.astype("<u4"), strings.astype(np.uint8), least, whole, left, right)
                 ]
                 if len(part):
+                    # Six bytes of each long hash are enough to tell both together.
+                    pieces[3:5] = [[x.view(np.uint8).reshape(-1, 8)[:, :6] for x in c] for c in pieces[3:5]]
                     packed = [pa.array([x.tobytes() for x in c], pa.binary()) for c in pieces]
                     numbers = part[order][np.concatenate([[0], edges])].astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(numbers), *packed], ["part", "ids", "at", "strings", "least", "whole"])
+                    yield pa.RecordBatch.from_arrays([pa.array(numbers), *packed], PACKED)
                 start = end
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = ("<i8", "<u4", np.uint8, "<u8", "<u8")
+        kinds = ("<i8", "<u4", np.uint8, np.uint8, np.uint8, "<u2", "<u2")
         held: list[tuple[bytes, ...]] = []
 
         def judged() -> pa.RecordBatch:
-            ids, at, strings, least, whole = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*held, strict=True), kinds, strict=True))
-            repeated, open_, crowd = settle(least, whole, ids)
+            columns = [np.frombuffer(b"".join(c), t) for c, t in zip(zip(*held, strict=True), kinds, strict=True)]
+            ids, at, strings, *hashes, left, right = columns
+            least, whole = (np.pad(h.reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").ravel() for h in hashes)
+            repeated, open_, crowd = settle(least, whole, ids, left, right)
             out = np.flatnonzero(repeated | open_)
             return record({
                 "id": ids[out], "at": at[out].astype(np.int64), "strings": strings[out].astype(np.int32),
                 "least": least[out].view(np.int64), "whole": repeated[out], "crowd": crowd[out],
-            })
+            })
 
         now = None
         for batch in batches:
@@ -214,9 +242,7 @@ def find_segments(docs: DataFrame, parts: int) -> DataFrame:
         if held:
             yield judged()
 
-    packed = docs.select("id", "text").mapInArrow(
-        cut, "part int, ids binary, at binary, strings binary, least binary, whole binary"
-    )
+    packed = docs.select("id", "text").mapInArrow(cut, "part int, " + ", ".join(f"{c} binary" for c in PACKED[1:]))
     return (
         packed.repartition("part")
         .sortWithinPartitions("part")

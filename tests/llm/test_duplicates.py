@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 import re
 from collections import defaultdict
@@ -135,14 +134,36 @@ def test_repeated_passages_match_a_table_of_all_strings(documents, texts, crowd,
     assert got == plain_repeats(texts)
 
 
-def test_suffixes_are_sorted_with_their_common_prefixes():
+def test_strings_are_sorted_with_equal_ones_in_one_class():
     pick = random.Random(1)
-    segments = ["".join(pick.choice("ab") for _ in range(pick.randrange(90))).encode() for _ in range(40)]
-    lengths = np.array([len(s) for s in segments])
-    ends = np.cumsum(lengths + 1) - 1
-    places, common = repeated_passages.sort_suffixes(np.frombuffer(b"\n".join(segments) + b"\n", np.uint8), ends - lengths, ends)
-    whole = b"\n".join(segments) + b"\n"
-    suffixes = [whole[p : whole.index(b"\n", p)] for p in places]
-    assert suffixes == sorted(s[i:] for s in segments for i in range(len(s) + 1))
-    for a, b, n in zip(suffixes, suffixes[1:], common[1:].tolist(), strict=False):
-        assert n == min(50, len(os.path.commonprefix([a, b])))
+    data = "".join(pick.choice(["ab", "ba" * 30, "c"]) for _ in range(300)).encode()
+    starts = np.array(pick.sample(range(len(data) - 49), 2000), np.int32)
+    places, common = repeated_passages.sort_strings(np.frombuffer(data, np.uint8), starts)
+    strings = [data[p : p + 50] for p in places]
+    assert strings == sorted(data[p : p + 50] for p in starts)
+    classes = dict(zip(strings, common.tolist(), strict=True))
+    assert common.tolist() == [classes[s] for s in strings]
+    assert sorted(classes.values()) == list(range(1, len(classes) + 1))
+
+
+def test_earlier_strings_match_a_search():
+    pick = random.Random(3)
+    base = ["".join(pick.choice("ab") for _ in range(90)) for _ in range(4)]
+    segments = []
+    for _ in range(80):
+        start = pick.randrange(30)
+        text = list(pick.choice(base)[start : start + pick.randrange(30, 60)])
+        if pick.random() < 0.5:
+            text[pick.randrange(len(text))] = "c"
+        segments.append("".join(text).encode())
+    ids = np.array([pick.randrange(20) for _ in segments])
+    runs = zip(*(c.tolist() for c in repeated_passages.earlier_strings(segments, ids)), strict=True)
+    got = {(i, a + n) for i, a, count in runs for n in range(count)}
+    want = {
+        (i, p)
+        for i, s in enumerate(segments)
+        for p in range(len(s) - 49)
+        if any(ids[j] < ids[i] and s[p : p + 50] in t for j, t in enumerate(segments))
+    }
+    assert got == want
+    assert want

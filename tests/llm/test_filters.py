@@ -135,7 +135,7 @@ def test_url_rules_and_reputation(spark):
     urls = [
         "http://Bad.Example.COM/x?y", "https://good.example.com#top", "http://new.example.com/", "ftp://a.example.net/en/1",
         "http://a.example.net/de", "http://example.net", "no scheme", None, "http://new.badsite.org/a://b", "http://notexample.net/",
-    ]
+    ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     outcomes = [("bad.example.com", True)] * 40 + [("good.example.com", False)] * 40 + [(f"h{i % 5}.badsite.org", True) for i in range(60)]
     outcomes += [("once.example.com", True), (None, True), ("", True), ("good.example.com", None)]
