@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import chain, islice
 from typing import ClassVar
 
@@ -10,12 +11,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct tokens that a process remembers.
-CACHED_TOKENS = 700_000
+CACHED_TOKENS = 600_000
 #: Letters that have one lower-case form and never combine with a neighbour, then ASCII marks. Such a
 #: token's ids are those of its word and those of its marks. The apostrophe isn't among the marks, as it can
 #: belong to a word.
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-PLAIN_WORD = re.compile(r"[a-z]+")
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
+PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+")
 #: White space to Python, but not to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -53,18 +55,21 @@ class TokenCache:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        # The rules for cutting a text leave ASCII words as they are, if these words are any guide. Then
-        # only the vocabulary's part is needed for them, which takes a third of the time.
-        probes = ["a", "the", "internationalisation", "qzxjk", "aaaaaaaaaa"]
+        # The rules for cutting a text only spell such words in the vocabulary's letters, if these words are any
+        # guide. Then the vocabulary's part is enough for them, which takes a third of the time.
+        cutter = self.tokenizer.pre_tokenizer
+        self.spelling = {ord(c): cutter.pre_tokenize_str(c)[0][0] if cutter else c for c in PLAIN_LETTERS}
+        probes = ["a", "the", "internationalisation", "qzxjk", "aaaaaaaaaa", "größenverhältnis", "déjà", *PLAIN_LETTERS]
         self.plain = [self.vocabulary_ids(w) for w in probes] == self.raw(probes)
         self.empty()
 
     def vocabulary_ids(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))]
 
     def empty(self) -> None:
         self.places = Numbers()
-        self.words: dict[str, list[int]] = {"": []}
+        # Bytes, not lists: the collector of reference cycles would go through these time and again.
+        self.words: dict[str, bytes] = {"": b""}
         self.flat = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
@@ -77,17 +82,17 @@ class TokenCache:
         parts = [(m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(t)) else (t, "") for t in tokens]
         new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in self.words]
         if self.plain:
-            self.words.update((w, self.vocabulary_ids(w)) for w in new if PLAIN_WORD.fullmatch(w))
+            self.words.update((w, array("I", self.vocabulary_ids(w)).tobytes()) for w in new if PLAIN_WORD.fullmatch(w))
             new = [w for w in new if w not in self.words]
-        self.words.update(zip(new, self.raw(new), strict=True))
-        lists = [self.words[a] + self.words[b] for a, b in parts]
+        self.words.update((w, array("I", ids).tobytes()) for w, ids in zip(new, self.raw(new), strict=True))
+        ids = [self.words[a] + self.words[b] for a, b in parts]
         begin = int(self.ends[known - 1]) if known else 0
-        ends = begin + np.cumsum([len(x) for x in lists])
+        ends = begin + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
         while ends[-1] > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         while len(self.places) > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.flat[begin : ends[-1]] = list(chain.from_iterable(lists))
+        self.flat[begin : ends[-1]] = np.frombuffer(b"".join(ids), np.uint32)
         self.ends[known : len(self.places)] = ends
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
