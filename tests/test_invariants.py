@@ -31,9 +31,10 @@ def test_reconciliation_detects_a_lost_line(spark):
     lines = read_corpus_lines(spark, table_dir("sf0.001"))
     total = lines.count()
     sharded = lines.withColumn("shard", (F.col("line_id") % 5).cast("long"))
-    tallies = shard_tallies(sharded)
+    tallies = shard_tallies(sharded).filter("word is null")
     require_reconciled(check_shard_lines(tallies, total))
-    lost = shard_tallies(sharded.filter(F.col("line_id") != F.lit(lines.agg(F.min("line_id")).first()[0])))
+    rest = sharded.filter(F.col("line_id") != F.lit(lines.agg(F.min("line_id")).first()[0]))
+    lost = shard_tallies(rest).filter("word is null")
     check = check_shard_lines(lost, total).first()
     assert not check["matches"] and check["shard_lines"] == total - 1
     with pytest.raises(RuntimeError):
