@@ -31,6 +31,8 @@ STRETCH = 16
 SEGMENT = 64
 #: Bytes that a string has on one side of any stretch in it at least.
 SIDE = (LENGTH - STRETCH + 1) // 2
+#: Bytes of texts that are cut at a time, which takes some sixty times as much memory.
+TEXT_BYTES = 1 << 20
 #: Bytes of text whose segments one task sorts, and segments whose suffixes are sorted together.
 PART_BYTES = 16 << 20
 TOGETHER = 1024
@@ -197,7 +199,7 @@ def find_segments(docs: DataFrame, parts: int) -> DataFrame:
             start = 0
             while start < len(texts):
                 end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end]) <= 4 << 20):
+                while end < len(texts) and (end == start or size + len(texts[end]) <= TEXT_BYTES):
                     size += len(texts[end])
                     end += 1
                 text, at, strings, least, whole, left, right = cut_segments(texts[start:end])
