@@ -1,7 +1,7 @@
 """Exact duplicates by deterministic block naming.
 
-Texts are cut into blocks of a fixed size. The distinct blocks are sorted and numbered, which gives
-each block an integer name; then adjacent names are paired, the distinct pairs are sorted and
+Texts are cut into blocks of a fixed size. The distinct blocks are dealt out, sorted and numbered, which
+gives each block an integer name; then adjacent names are paired, the distinct pairs are sorted and
 numbered in turn, and so on until one name is left for each text. Two texts get the same last name
 if and only if they are equal, character by character: names stand for content, not for a hash of it.
 
@@ -26,11 +26,11 @@ def single_spaced(text: Column) -> Column:
 
 
 def numbered(distinct: DataFrame, columns: list[str], job: str) -> DataFrame:
-    """Distinct rows in sorted order, each with an increasing integer ``name``.
+    """Distinct rows, each with an integer ``name``: its task's number and its place in that task's order.
 
-    The rows are sorted by ranges, so no task holds them all; storing them fixes the names.
+    Equal rows are one row here, so dealing rows out by hash spreads them evenly. Storing them fixes the names.
     """
-    ordered = distinct.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    ordered = distinct.repartition(*columns).sortWithinPartitions(*columns)
     return stored(ordered.withColumn("name", F.monotonically_increasing_id()), job)
 
 
