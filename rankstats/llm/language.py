@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankstats.llm.common import unit_hash
+from rankstats.llm.common import in_slices, unit_hash
 
 #: The prediction for a text without letters.
 UNKNOWN = "und"
@@ -177,7 +177,7 @@ def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", name
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = language_scorer(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             found, sure = score(batch.column(batch.schema.get_field_index(text)).to_pylist())
             columns = [*batch.columns, pa.array(found, pa.string()), pa.array(sure, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *names])

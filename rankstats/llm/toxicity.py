@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankstats.llm import recurrent
-from rankstats.llm.common import unit_hash
+from rankstats.llm.common import in_slices, unit_hash
 
 #: Words of a window, and from one window's start to the next.
 WINDOW, STRIDE = 48, 32
@@ -226,7 +226,7 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = scorer.score(batch.column(batch.schema.get_field_index(text)).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, name])
 
