@@ -128,13 +128,12 @@ def find_items(
 
     ``matches`` is an array of ``item, first_word, end_word, start, end``: the item's id as text, and the
     passage in words and in code points, ends exclusive. Null and empty texts have no words and no
-    matches; items without words match nothing, and rows with the same id count as one item. ``names``
-    must not be columns of ``docs``.
+    matches; items without words match nothing, and rows with the same id count as one item. Rows without an
+    id are searched for too, and count as one item whose id is empty. ``names`` must not be columns of ``docs``.
     """
     n_words, matches = names
     schema = T.StructType([*docs.schema.fields, T.StructField(n_words, T.LongType()), T.StructField(matches, MATCHES)])
-    source = items.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
-    source = source.filter(F.col("item").isNotNull())
+    source = items.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text"))
     found = docs.withColumn(n_words, F.lit(0).cast("long")).withColumn(matches, F.array().cast(MATCHES))
 
     parts = parts_of_items(source, automaton_chars)

@@ -124,6 +124,14 @@ def test_benchmark_leaks_match_comparison_of_all_windows(spark, documents, texts
             assert part[0].isalnum() and part[-1].isalnum()
 
 
+def test_passages_of_items_without_id_are_found(spark):
+    items = spark.createDataFrame([(None, "one two three"), (None, "four five"), (7, "six")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so one two three and four five"), (2, "six, four five"), (3, "seven")], "doc_id long, text string")
+    found = contamination.find_items(docs, items).select("doc_id", *contamination.summary(F.col("matches")))
+    got = {r["doc_id"]: (r["n_hit"], r["n_items"], r["contaminated"]) for r in found.collect()}
+    assert got == {1: (5, 1, True), 2: (3, 2, True), 3: (0, 0, False)}
+
+
 def test_documents_without_benchmark(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     found = contamination.find_items(documents, none).collect()
