@@ -159,6 +159,16 @@ def test_url_rules_and_reputation(spark):
     assert shares["good.example.com"] < 0.1 < shares["once.example.com"] < shares["bad.example.com"]
 
 
+@pytest.mark.parametrize(("suffix", "settings"), [("co.uk", {}), ("city.xy.jp", {"suffixes": ["xy.jp", "city.xy.jp"]})])
+def test_sites_under_suffixes_of_several_labels(spark, suffix, settings):
+    outcomes = [(f"h{i % 5}.bad.{suffix}", True) for i in range(60)] + [(f"h{i % 5}.good{i % 9}.{suffix}", False) for i in range(300)]
+    table = spark.createDataFrame(outcomes, "host string, bad boolean")
+    urls = [f"http://new.bad.{suffix}/", f"http://new.good1.{suffix}/", f"http://{suffix}/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = sorted(hosts.judge_urls(pages, table, [], **settings).collect())
+    assert [r["verdict"] for r in found] == ["block", "allow", "allow"]
+
+
 def test_urls_without_labels_are_allowed(spark):
     pages = spark.createDataFrame([(1, "http://a.org/"), (2, None)], "page_id long, url string")
     none = spark.createDataFrame([], "host string, bad boolean")
