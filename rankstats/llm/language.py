@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,7 +71,10 @@ def fit_languages(
     max_languages: int = MAX_LANGUAGES,
     max_words: int = MAX_WORDS,
 ) -> LanguageModel:
-    """Learn from about ``sample_texts`` texts of each of the commonest ``max_languages`` languages.
+    """Learn every language that occurs, from about ``sample_texts`` texts of each.
+
+    Each language has the same share of ``max_words``, its commonest words first; what one leaves over goes to the
+    others. More than ``max_languages`` languages are an error, as the model grows with them.
 
     Rows with a null text or language, or for which ``usable`` is not true, are not learned from. The
     sample depends on the key only, so reruns give the same model. Without any usable row the model has
@@ -81,15 +84,18 @@ def fit_languages(
         F.col(key).alias("id"), F.col(text).alias("text"), F.col(language).alias("lang")
     )
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages are labelled: raise max_languages, or leave rows out by usable")
     if not sizes:
         return LanguageModel([])
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_texts / r["count"]))])
     sample = labelled.filter(unit_hash(F.col("id")) < F.coalesce(F.try_element_at(share, "lang"), F.lit(0.0)))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    common = (
-        sample.select("lang", word).groupBy("lang", "word").count().orderBy(F.desc("count"), "word", "lang").limit(max_words)
-    )
+    counts = sample.select("lang", word).groupBy("lang", "word").count()
+    # The sample bounds the words of a language, so one task can rank them.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counts.withColumn("place", place).orderBy("place", "lang").limit(max_words)
 
     words: dict[str, Counter] = defaultdict(Counter)
     grams: dict[str, Counter] = defaultdict(Counter)

@@ -32,6 +32,17 @@ def test_languages_of_held_out_texts(spark):
     assert score(list(unseen.values()))[0] == list(unseen)
 
 
+def test_languages_with_few_texts_keep_their_words(spark):
+    pick = random.Random(5)
+    rows = [(" ".join(word_of("xa", pick) for _ in range(40)), "xa") for _ in range(60)]
+    rows += [(" ".join(word_of(lang, pick) for _ in range(12)), lang) for lang in ("xb", "xc")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, max_words=30)
+    assert language.language_scorer(model)(["schengrubert eckschen", "çãoeira lhonha", "kalo mitu"])[0] == ["xb", "xc", "xa"]
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        language.fit_languages(docs, max_languages=2)
+
+
 def test_language_of_odd_texts(documents):
     model = language.fit_languages(documents)
     found = {r["doc_id"]: r for r in language.add_language(documents, model, names=("guess", "sure")).collect()}
