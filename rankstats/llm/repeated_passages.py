@@ -98,7 +98,8 @@ def cut_segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         whole = (whole ^ (whole >> np.uint64(29))) * FACTORS[3 + i] + hashes[np.minimum(first + i * STRETCH, end)]
     place = first + (((marked[first] & np.uint64(63)).astype(np.int64) - first) & 63)
     several = count > width
-    for step in range(1, width):
+    # Strings that go on through a second occurrence reach one at most ``width`` bytes away.
+    for step in range(1, width + 1):
         for other in (np.maximum(place - step, first), np.minimum(place + step, end)):
             several |= (other != place) & (hashes[other] >> np.uint64(6) == least[first])
 

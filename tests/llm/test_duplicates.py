@@ -134,6 +134,21 @@ def test_repeated_passages_match_a_table_of_all_strings(documents, texts, crowd,
     assert got == plain_repeats(texts)
 
 
+def test_repeats_around_the_second_of_two_equal_stretches(spark):
+    # Both strings of the first text hold the same least stretch, which occurs again 35 bytes on.
+    pick = random.Random(2)
+    while True:
+        stretch, between = ("".join(pick.choice("abcdefgh") for _ in range(n)) for n in (16, 19))
+        text = stretch + between + stretch
+        hashes = repeated_passages.stretch_hashes(np.frombuffer(text.encode(), np.uint8))
+        if hashes[0] == hashes.min():
+            break
+    texts = {1: text, 2: text[1:]}
+    got = repeated_passages.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_bytes"], [tuple(s) for s in r["removed"]], bytes(r["kept"])) for r in got} == plain_repeats(texts)
+    assert [tuple(s) for r in got if r["doc_id"] == 2 for s in r["removed"]] == [(0, 50)]
+
+
 def test_strings_are_sorted_with_equal_ones_in_one_class():
     pick = random.Random(1)
     data = "".join(pick.choice(["ab", "ba" * 30, "c"]) for _ in range(300)).encode()
