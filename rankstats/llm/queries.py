@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.llm import contamination, hosts, language, mixing, near_duplicates, repeated_passages, secrets, token_files, toxicity
+from rankstats.llm import contamination, hard_negatives, hosts, language, language_model, lexical_search, mixing
+from rankstats.llm import near_duplicates, repeated_passages, secrets, token_files, toxicity
 from rankstats.llm import exact_duplicates as exact
 from rankstats.llm.common import fold_of
 from rankstats.sources.storage import run_folder
@@ -124,3 +125,24 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.listed(known), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"),
     )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, from an index of all documents."""
+    index = run_folder(spark, "search-index")
+    lexical_search.write_index(table(spark, data_dir, "documents"), index)
+    return lexical_search.search(spark, index, table(spark, data_dir, "benchmark"), k=20)
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of word pairs, learned from the six sevenths that aren't held out."""
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    scored = language_model.score_texts(table(spark, data_dir, "documents"), usable=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 50th vector, where every 7th vector has a wrong label, as in a noisy training set."""
+    vectors = table(spark, data_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
