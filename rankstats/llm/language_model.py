@@ -25,8 +25,8 @@ from rankstats.llm.common import in_slices, stored, unit_hash
 from rankstats.llm.words import BETWEEN_SPACES, hash_words, mix, pack, pack_sorted, unpack, unpack_sorted
 
 #: Tokens at which a chunk ends with the document at hand, and n-grams that are summed together.
-CHUNK_TOKENS = 1 << 21
-GROUP_NGRAMS = 1 << 22
+CHUNK_TOKENS = 1 << 20
+GROUP_NGRAMS = 1 << 21
 #: Share of the training texts that the weights are learned on.
 DELETED_SHARE = 0.1
 #: What a document is there for: only to be scored, to be counted, or to be counted and to learn weights on.
