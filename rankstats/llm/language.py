@@ -4,35 +4,34 @@ A known word adds its log frequency in each language. A word that no training te
 longest character n-grams that are known, from five characters down to one, with marks at both ends of
 the word. The language with the greatest sum wins.
 
-The model is fitted on a bounded sample of labelled texts and is a few megabytes large, so every task
-can hold it. Within a task the score of each distinct token is worked out once.
+The model is fitted on a bounded sample of labelled texts, whose words it holds without exception. So it is
+some tens of megabytes large, and every task can hold it. Within a task the score of each distinct token is worked out once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankstats.llm.common import in_slices, unit_hash
+from rankstats.llm.common import in_slices, stored, unit_hash
 
 #: The prediction for a text without letters.
 UNKNOWN = "und"
-#: Bounds of the model: texts of each language to learn from, languages, and pairs of word and language.
+#: Bounds of the model: texts of each language to learn from, and languages.
 SAMPLE_TEXTS = 2000
 MAX_LANGUAGES = 200
-MAX_WORDS = 50_000
 
 LONGEST_GRAM = 5
 #: Tokens whose scores a task keeps between batches.
 CACHED_TOKENS = 400_000
+#: Runs of characters that may be letters. Numbers such as fractions and circled digits are among them.
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -46,19 +45,33 @@ class LanguageModel:
     scores: np.ndarray | None = None
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text."""
+    found = LETTERS.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in text).split()
+
+
 def grams_of(word: str, n: int) -> list[str]:
     """Character n-grams of a word with marks at its ends."""
     marked = f"<{word}>"
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def relative_scores(counts: dict[str, Counter], languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """Smoothed log frequencies of each entry by language, less their mean over the languages."""
-    entries = sorted(counts)
-    table = np.array([[counts[e][name] for name in languages] for e in entries], dtype=np.float64)
-    table = table.reshape(len(entries), len(languages)) + 0.5
-    logs = np.log(table / table.sum(axis=0, keepdims=True))
-    return entries, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
+def grams_in_words(words: DataFrame) -> DataFrame:
+    """``n, entry, lang, count`` of the n-grams of all words, from ``word, lang, count``; see ``grams_of``."""
+    marked = F.concat(F.lit("<"), F.col("word"), F.lit(">"))
+    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.length(marked)))).alias("n")
+    cuts = F.transform(F.sequence(F.lit(1), F.length("marked") - F.col("n") + 1), lambda i: F.substr("marked", i, F.col("n")))
+    grams = words.select("lang", "count", marked.alias("marked"), sizes).select("n", F.explode(cuts).alias("entry"), "lang", "count")
+    return grams.groupBy("n", "entry", "lang").agg(F.sum("count").alias("count"))
+
+
+def relative_scores(counts: np.ndarray) -> np.ndarray:
+    """Smoothed log frequencies of each row's entry by language, less their mean over the languages."""
+    logs = np.log((counts + 0.5) / (counts + 0.5).sum(axis=0, keepdims=True))
+    return (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def fit_languages(
@@ -69,12 +82,10 @@ def fit_languages(
     usable: Column | None = None,
     sample_texts: int = SAMPLE_TEXTS,
     max_languages: int = MAX_LANGUAGES,
-    max_words: int = MAX_WORDS,
 ) -> LanguageModel:
-    """Learn every language that occurs, from about ``sample_texts`` texts of each.
+    """Learn every language that occurs, from about ``sample_texts`` texts of each, with all words of these texts.
 
-    Each language has the same share of ``max_words``, its commonest words first; what one leaves over goes to the
-    others. More than ``max_languages`` languages are an error, as the model grows with them.
+    More than ``max_languages`` languages are an error, as the model grows with them.
 
     Rows with a null text or language, or for which ``usable`` is not true, are not learned from. The
     sample depends on the key only, so reruns give the same model. Without any usable row the model has
@@ -93,25 +104,21 @@ def fit_languages(
     sample = labelled.filter(unit_hash(F.col("id")) < F.coalesce(F.try_element_at(share, "lang"), F.lit(0.0)))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
     counts = sample.select("lang", word).groupBy("lang", "word").count()
-    # The sample bounds the words of a language, so one task can rank them.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("place", place).orderBy("place", "lang").limit(max_words)
-
-    words: dict[str, Counter] = defaultdict(Counter)
-    grams: dict[str, Counter] = defaultdict(Counter)
-    for row in common.toLocalIterator():
-        words[row["word"]][row["lang"]] += row["count"]
-        for n in range(1, LONGEST_GRAM + 1):
-            for gram in grams_of(row["word"], n):
-                grams[gram][row["lang"]] += row["count"]
+    counts = stored(counts, "language-words")
+    entries = counts.select(F.lit(0).alias("n"), F.col("word").alias("entry"), "lang", "count").unionByName(grams_in_words(counts))
     languages = sorted(r["lang"] for r in sizes)
-    known, word_scores = relative_scores(words, languages)
-    parts, gram_scores = relative_scores(grams, languages)
+    columns = [F.sum(F.when(F.col("lang") == name, F.col("count"))).alias(str(i)) for i, name in enumerate(languages)]
+    # As many rows as the sampled texts have words and n-grams.
+    rows = entries.groupBy((F.col("n") == 0).alias("whole"), "entry").agg(*columns).orderBy("whole", "entry").toArrow()
+    whole = rows.column("whole").to_numpy()
+    table = np.stack([rows.column(str(i)).fill_null(0).to_numpy() for i in range(len(languages))], axis=1).astype(np.float64)
+    names = rows.column("entry").to_pylist()
+    n = len(names) - int(whole.sum())
     return LanguageModel(
         languages,
-        {w: i for i, w in enumerate(known)},
-        {g: len(known) + i for i, g in enumerate(parts)},
-        np.concatenate([word_scores, gram_scores]),
+        {w: n + i for i, w in enumerate(names[n:])},
+        {g: i for i, g in enumerate(names[:n])},
+        np.concatenate([relative_scores(table[:n]), relative_scores(table[n:])]),
     )
 
 
@@ -127,7 +134,7 @@ class TokenScores(dict):
         row = len(self)
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        words = LETTERS.findall(token.lower())
+        words = words_of(token.lower())
         # The last column counts words, so that texts without letters are told from undecided ones.
         self.table[row, -1] = len(words)
         for word in words:
@@ -175,7 +182,7 @@ def language_scorer(model: LanguageModel) -> Callable[[list[str | None]], tuple[
 def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with the predicted language of each text, and its probability from 0 to 1.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every text if the model has no
+    A text that is null or has no letter gets ``und`` and 0 (digits, fractions and the like are no letters), and so does every text if the model has no
     languages. ``names`` must not be columns of ``docs``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rankstats.llm.tokens import TokenCache, read_tokenizer
 from rankstats.sources.storage import run_folder
@@ -85,24 +86,28 @@ def decode_ids(states: np.ndarray, words: np.ndarray, n: int, shares: np.ndarray
     return out
 
 
-def tokenize(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int) -> DataFrame:
+def id_type(spec: str, end_id: int) -> str:
+    """The smallest type that holds every id of a tokenizer."""
+    return "<u2" if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, key: str, text: str, spec: str, end_id: int) -> DataFrame:
     """Each document's ids in order of key, with the part of the corpus and the place in it.
 
     Parts are ranges of keys, so the order of parts and places is that of the documents.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    kind = id_type(spec, end_id)
+    spec = docs.sparkSession.sparkContext.broadcast(spec)
     ordered = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, part, place = TokenCache.of(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                ids = [
-                    np.append(x, np.array(end_id, x.dtype)).astype("<u4").tobytes()
-                    for x in cache.encode(some.column(1).to_pylist())
-                ]
+            for start in range(0, batch.num_rows, 512):
+                some = batch.slice(start, 512)
+                end = np.array(end_id, kind).tobytes()
+                ids = [x.astype(kind).tobytes() + end for x in cache.encode(some.column(1))]
                 places = np.arange(place, place + len(ids))
                 place += len(ids)
                 columns = [some.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()), pa.array(ids, pa.binary())]
@@ -111,14 +116,14 @@ def tokenize(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int)
     return ordered.mapInArrow(encode, TOKENS)
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the corpus, by id; as long as the vocabulary's used range."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                new = np.bincount(np.frombuffer(ids.as_buffer(), kind))
                 if len(new) > len(total):
                     new[: len(total)] += total
                     total = new
@@ -140,28 +145,33 @@ def write_token_files(
 
     Each text is cut by the tokenizer file's rules without special tokens, and ``end_id`` follows it. A null text
     counts as empty; null keys come first; rows with the same key keep all their texts. An empty table gives files
-    without blocks.
+    without blocks. Keys must be whole numbers. Any tokenizer will do; those that drop white space are fastest.
+
+    The order of the files' names, and of the blocks in each, is that of the documents.
     """
     spark = docs.sparkSession
     made = run_folder(spark, "token-ids")
-    tokenize(docs, key, text, tokenizer, end_id).write.option("compression", "zstd").parquet(made)
+    spec = read_tokenizer(tokenizer)
+    kind = id_type(spec, end_id)
+    tokenize(docs, key, text, spec, end_id).write.option("compression", "zstd").parquet(made)
     tokens = spark.read.parquet(made)
-    shares = share_out(count_ids(tokens))
+    parts = (tokens.agg(F.max("part")).first()[0] or 0) + 1
+    shares = share_out(count_ids(tokens, kind))
     seen = np.flatnonzero(shares)
     table = pa.table({"id": seen, "share": shares[seen].astype(np.int64)})
     spark.createDataFrame(table.to_pandas(), "id long, share long").coalesce(1).write.parquet(f"{path}/frequencies")
-    shared = spark.sparkContext.broadcast(shares)
+    shared, width = spark.sparkContext.broadcast(shares), np.dtype(kind).itemsize
     kinds = {
         "part": pa.int32(), "place": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
         "n_ids": pa.int64(), "crc32": pa.int64(), "states": pa.binary(), "words": pa.binary(),
     }
 
     def block(part: int, place: int, docs: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        data = b"".join(ids for _, ids in docs)
-        states, words = encode_ids(np.frombuffer(data, "<u4"), shared.value)
+        ids = np.frombuffer(b"".join(ids for _, ids in docs), kind).astype("<u4")
+        states, words = encode_ids(ids, shared.value)
         row = {
-            "part": part, "place": place, "doc_ids": [i for i, _ in docs], "lengths": [len(ids) // 4 for _, ids in docs],
-            "n_ids": len(data) // 4, "crc32": zlib.crc32(data),
+            "part": part, "place": place, "doc_ids": [i for i, _ in docs], "lengths": [len(ids) // width for _, ids in docs],
+            "n_ids": len(ids), "crc32": zlib.crc32(ids.tobytes()),
             "states": states.astype("<u8").tobytes(), "words": words.astype("<u4").tobytes(),
         }
         return batch_of({name: [value] for name, value in row.items()}, kinds)
@@ -171,7 +181,7 @@ def write_token_files(
         for batch in batches:
             for i in range(batch.num_rows):
                 key, part, place, ids = (batch.column(c)[i].as_py() for c in range(4))
-                if held and (size >= BLOCK_IDS * 4 or (part, place) != (first[0], first[1] + len(held))):
+                if held and (size >= BLOCK_IDS * width or (part, place) != (first[0], first[1] + len(held))):
                     yield block(*first, held)
                     held, size = [], 0
                 first = first if held else (part, place)
@@ -180,7 +190,9 @@ def write_token_files(
         if held:
             yield block(*first, held)
 
-    tokens.mapInArrow(pack, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    # A file for each part; only the coded blocks are moved.
+    blocks = tokens.mapInArrow(pack, BLOCKS).repartitionById(parts, F.col("part")).sortWithinPartitions("place")
+    blocks.write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(docs_path: str, spark, check: bool = True) -> DataFrame:

@@ -23,17 +23,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_values(separators: bytes) -> np.ndarray:
-    """A number for each byte: 0 between words, the same for A-Z as for a-z, and else its own."""
+def byte_values(separators: bytes, fold: bool = True) -> np.ndarray:
+    """A number for each byte: 0 between words, the same for A-Z as for a-z with ``fold``, and else its own."""
     folded = np.arange(256)
-    folded[65:91] += 32
+    folded[65:91] += 32 * fold
     values = mix(folded.astype(np.uint64) + np.uint64(1))
     values[list(separators)] = 0
     return values
 
 
-#: Words between ASCII white space, and words of ASCII letters, digits and any non-ASCII characters.
-BETWEEN_SPACES = byte_values(b" \t\n\v\f\r")
+SPACES = b" \t\n\v\f\r"
+#: Words between ASCII white space, in any case or the same one, and words of letters, digits and non-ASCII characters.
+BETWEEN_SPACES = byte_values(SPACES)
+SAME_CASE = byte_values(SPACES, fold=False)
 ALPHANUMERIC = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
@@ -54,15 +56,15 @@ class Powers:
 RISING, FALLING = Powers(BASE), Powers(INVERSE)
 
 
-def hash_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all words in a row, and how many words each text has. A null text has none.
+def find_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, where each word starts in them, and how many words each text has.
 
-    ``values`` is one of the tables of bytes above.
+    ``values`` is one of the tables of bytes above. A null text has no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if not len(texts) or texts.buffers()[2] is None:
+        return np.empty(0, np.uint8), np.empty(0, np.int64), np.zeros(len(texts), np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     is_word = (values != 0)[data]
@@ -71,7 +73,11 @@ def hash_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     firsts = offsets[:-1][offsets[:-1] < len(data)]
     begins[firsts] = is_word[firsts]
     starts = np.flatnonzero(begins)
-    per_text = np.diff(np.searchsorted(starts, offsets))
+    return data, starts, np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_found(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The numbers of the words that ``find_words`` has found."""
     out = np.empty(len(starts), np.uint64)
     for at in range(0, len(starts), WINDOW):
         some = starts[at : at + WINDOW]
@@ -79,7 +85,13 @@ def hash_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndar
         terms = values[data[some[0] : end]] * RISING.upto(end - some[0])
         some = some - some[0]
         out[at : at + WINDOW] = np.add.reduceat(terms, some) * FALLING.upto(int(some[-1]) + 1)[some]
-    return mix(out), per_text
+    return mix(out)
+
+
+def hash_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words in a row, and how many words each text has."""
+    data, starts, per_text = find_words(texts, values)
+    return hash_found(data, starts, values), per_text
 
 
 def pack(numbers: np.ndarray) -> bytes:

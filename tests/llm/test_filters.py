@@ -37,12 +37,29 @@ def test_languages_with_few_texts_keep_their_words(spark):
     rows = [(" ".join(word_of("xa", pick) for _ in range(40)), "xa") for _ in range(60)]
     rows += [(" ".join(word_of(lang, pick) for _ in range(12)), lang) for lang in ("xb", "xc")]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
-    model = language.fit_languages(docs, max_words=30)
+    model = language.fit_languages(docs)
     assert language.language_scorer(model)(["schengrubert eckschen", "çãoeira lhonha", "kalo mitu"])[0] == ["xb", "xc", "xa"]
     with pytest.raises(ValueError, match="more than 2 languages"):
         language.fit_languages(docs, max_languages=2)
 
 
+def test_numbers_are_no_letters():
+    model = language.LanguageModel(["en"], {"a": 0}, {}, np.zeros((1, 1), np.float32))
+    texts = ["½ ² ⑧", "Ⅷ 12_3", "٣", "x²", "½a½b", "ª"]
+    assert language.language_scorer(model)(texts)[0] == ["und"] * 3 + ["en"] * 3
+    assert language.words_of("½a½b c²") == ["a", "b", "c"]
+
+
+def test_every_sampled_word_and_its_grams_are_learned(spark):
+    rows = [(i, " ".join(f"{'abcdefghij'[i % 10]}{'klmnop'[j % 6]}{chr(97 + i // 10)}x" * (j == 0 or i) for j in range(6)), "xa") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    words = {w for _, text, _ in rows for w in language.words_of(text.lower())}
+    assert set(model.words) == words
+    assert set(model.grams) == {g for w in words for n in range(1, 6) for g in language.grams_of(w, n)}
+    assert sorted([*model.words.values(), *model.grams.values()]) == list(range(len(model.scores)))
+
+
 def test_language_of_odd_texts(documents):
     model = language.fit_languages(documents)
     found = {r["doc_id"]: r for r in language.add_language(documents, model, names=("guess", "sure")).collect()}

@@ -7,11 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rankstats.llm import mixing, token_files, tokens
 from rankstats.sources.storage import run_folder
@@ -89,14 +90,33 @@ def test_coded_ids_come_back(n):
 def test_cached_ids_are_those_of_whole_texts(text):
     cache = tokens.TokenCache.of(tokens.read_tokenizer(TOKENIZER))
     text = text.encode("utf-8", "ignore").decode()
-    assert cache.encode([text])[0].tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+    assert cache.encode(pa.array([None, text, "a"]))[1].tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@needs_tokenizer
+def test_tokenizers_that_keep_case_or_white_space(texts):
+    words = {"the": 0, "The": 1, "Th": 2, "e": 3, "T": 4, "h": 5, "?": 6}
+    model = models.BPE(words, [("T", "h"), ("Th", "e")], unk_token="?")
+    cased = Tokenizer(model)
+    cased.pre_tokenizer = pre_tokenizers.Whitespace()
+    some = [*texts.values(), "The THE the", "Thé, eh?"]
+    for spec in (cased.to_str(), tokens.read_tokenizer(os.path.join(os.path.dirname(TOKENIZER), "byte_bpe_50k.json"))):
+        cache = tokens.TokenCache(spec)
+        want = [cache.tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [ids.tolist() for ids in cache.encode(pa.array(some))] == want
+    assert tokens.TokenCache(cased.to_str()).by_word and not tokens.TokenCache(cased.to_str()).folds
 
 
 @needs_tokenizer
 def test_token_files_hold_every_text_in_order(spark, documents, texts, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 700)
     folder = run_folder(spark, "test-token-files")
-    token_files.write_token_files(documents, folder, TOKENIZER)
+    # Else so small a table is written as one part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(documents, folder, TOKENIZER)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = {r["id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in token_files.read_token_files(folder, spark).collect()}
     tokenizer, start, want = Tokenizer.from_file(TOKENIZER), 0, {}
     for i in sorted(texts):
@@ -104,6 +124,10 @@ def test_token_files_hold_every_text_in_order(spark, documents, texts, monkeypat
         want[i] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert got == want
+    blocks = spark.read.parquet(f"{folder}/blocks").select("_metadata.file_name", "doc_ids").toPandas()
+    assert blocks["file_name"].nunique() > 1
+    in_order = blocks.groupby("file_name", sort=True)["doc_ids"].agg(lambda lists: [i for ids in lists for i in ids])
+    assert [i for ids in in_order for i in ids] == sorted(texts)
 
 
 @needs_tokenizer
