@@ -508,18 +508,18 @@ LOAD_CORPUS_TABLE_SQL = "SELECT text FROM corpus_lines"
 def _token_counts(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """Whitespace-token counts, by way of a text table and a count table that exist only meanwhile.
 
-    Both are managed tables with names of this run, so dropping them removes what the run wrote and
-    nothing else, and runs at the same time don't meet.
+    Both are managed tables in a database of this run, whose folder is new and below the shared one. So dropping
+    the database removes what the run wrote and nothing else, and runs at the same time don't meet.
     """
-    run = uuid.uuid4().hex[:12]
-    text, counts = f"token_text_{run}", f"token_counts_{run}"
+    run = f"token_reports_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {run} LOCATION '{run_folder(spark, 'token_tables')}'")
     try:
-        read_corpus_lines(spark, data_dir).select("text").write.format("parquet").saveAsTable(text)
-        count_tokens(spark.table(text), tokenizer="whitespace").orderBy("word").write.format("parquet").saveAsTable(counts)
-        yield spark.table(counts)
+        read_corpus_lines(spark, data_dir).select("text").write.format("parquet").saveAsTable(f"{run}.text")
+        counted = count_tokens(spark.table(f"{run}.text"), tokenizer="whitespace").orderBy("word")
+        counted.write.format("parquet").saveAsTable(f"{run}.counts")
+        yield spark.table(f"{run}.counts")
     finally:
-        for name in (text, counts):
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP DATABASE {run} CASCADE")
 
 
 def _token_report(counts: DataFrame, k: int, longer_than: int | None) -> DataFrame:

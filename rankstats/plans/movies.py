@@ -168,14 +168,16 @@ def rating_reports(
 
 def reports_from_csv_files(
     spark: SparkSession, reviews_path: str, movies_path: str, k: int = 10, count_above: int = 10,
-    avg_above: float = 4.0, out_dir: str | None = None, replace: bool = False,
+    avg_above: float = 4.0, out_dir: str | None = None, replace: bool = False, multi_line_reviews: bool = False,
 ) -> DataFrame:
     """The reports of ``rating_reports`` straight from CSV files, with every column of the catalog.
 
     Reviews have a header with ``movieId`` and ``rating``, the catalog one with ``movieId, title, genres`` and
-    any further columns, which follow in the result. A catalog line with an empty field matches nothing.
+    any further columns, which follow in the result. A catalog line with an empty field matches nothing. Many
+    tasks share a large file of reviews; with ``multi_line_reviews`` their fields may hold line ends, but one task
+    reads each file.
     """
-    landed = read_csv_with_header(spark, reviews_path, trim=False, multi_line=True)
+    landed = read_csv_with_header(spark, reviews_path, trim=False, multi_line=multi_line_reviews)
     reviews = landed.select(
         clean_text("movieId").alias("movie_id"), read_decimal(clean_text("rating")).alias("rating")
     )

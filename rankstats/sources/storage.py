@@ -28,11 +28,16 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-        if root.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+        if is_machine_local(root, spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+def is_machine_local(path: str, master: str) -> bool:
+    """Whether each machine of the cluster would see another folder under ``path``, as far as the address tells."""
+    return path.startswith(("/", "file:")) and not master.startswith("local")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared root for one run of ``job``."""
     stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.fields import clean_text, read_decimal, read_event_time
@@ -18,7 +18,7 @@ from rankstats.operators.ratings import above_thresholds, clean_movies, enrich,
 from rankstats.operators.words import explode_tokens
 from rankstats.plans.ingest import accepted, rejected, validated_reviews
 from rankstats.plans.reviews import is_late, late_seconds, utc_day
-from rankstats.sources.storage import run_folder
+from rankstats.sources.storage import materialize, run_folder
 from rankstats.sources.tables import CORPUS_LINES_SCHEMA, REVIEWS_SCHEMA, read_movies
 from rankstats.streaming.runtime import all_changes, batch_writer, latest_snapshot, run_until_caught_up, stream_files
 
@@ -132,6 +132,42 @@ def stream_word_count(
     return _changes(counts, work, "word_counts").groupBy("word").agg(F.max("count").alias("count"))
 
 
+def stream_rating_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None,
+    pattern: str = "reviews.parquet", max_files_per_trigger: int | None = None,
+    least_reviews: int = 5, times_usual: float = 3.0,
+) -> DataFrame:
+    """Days on which a movie received far more reviews than usual: ``movie_id, day, reviews, usual``.
+
+    ``day`` is the UTC day on which records landed and ``usual`` their mean number over the seven days before, none
+    on days without records. A day is listed from ``least_reviews`` records on, if these are more than
+    ``times_usual`` times as many as usual. Distinct records and the counts per movie and day are checkpointed state,
+    so redelivered files and restarts change nothing. Records that land later may fill up the week before a day
+    or the day itself, so each call writes a new table of alerts, ``<work_dir>/alerts/<run>``, and returns it.
+    """
+    work = _work(spark, "stream_rating_bursts", work_dir)
+    distinct = _reviews(spark, data_dir, pattern, max_files_per_trigger).dropDuplicates(REVIEW_COLUMNS)
+    landed = distinct.select(clean_text("movie_id").alias("movie_id"), utc_day("ingested_at").alias("day"))
+    counts = landed.filter(F.col("movie_id").isNotNull()).groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("reviews"))
+    daily = _changes(counts, work, "landed_daily").groupBy("movie_id", "day").agg(F.max("reviews").alias("reviews"))
+    # One row for each day of a movie, however many reviews it has.
+    week = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    before = daily.withColumn("before", F.coalesce(F.sum("reviews").over(week), F.lit(0)))
+    bursts = before.filter((F.col("reviews") >= least_reviews) & (7 * F.col("reviews") > times_usual * F.col("before")))
+    return materialize(bursts.select("movie_id", "day", "reviews", (F.col("before") / 7).alias("usual")), f"{work}/alerts/{uuid.uuid4().hex}")
+
+
+STREAM_RATING_BURSTS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM reviews),
+d AS (SELECT nullif(trim(movie_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS movie_id,
+             ingested_at::DATE AS day, count(*)::BIGINT AS reviews FROM r GROUP BY 1, 2),
+u AS (SELECT *, coalesce(sum(reviews) OVER (PARTITION BY movie_id ORDER BY day
+               RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS before
+      FROM d WHERE movie_id IS NOT NULL)
+SELECT movie_id, day, reviews, before / 7 AS usual FROM u WHERE reviews >= 5 AND 7 * reviews > 3 * before
+"""
+
+
 def _movie_state(reviews: DataFrame) -> DataFrame:
     rating = read_decimal(clean_text("rating"))
     return reviews.groupBy(clean_text("movie_id").alias("movie_id")).agg(

@@ -78,3 +78,33 @@ def test_top100_text_folder(spark, scratch):
         lines += open(part, encoding="utf-8").read().splitlines()
     assert {(w, int(c)) for w, c in (ln.split("\t") for ln in lines)} == result
     assert len(lines) == 100
+
+
+def test_a_large_review_file_is_read_in_splits(spark, scratch):
+    from rankstats.sources.tables import read_csv_with_header
+
+    folder = f"{scratch}/one-csv"
+    spark.range(60_000).selectExpr("id userId", "id % 9 movieId", "'4.5' rating").coalesce(1).write.option("header", True).csv(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = read_csv_with_header(spark, folder, trim=False)
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_local_folders_are_refused_on_a_cluster():
+    from rankstats.sources.storage import is_machine_local
+
+    assert is_machine_local("file:/tmp/warehouse", "spark://host:7077") and is_machine_local("/data", "yarn")
+    assert not is_machine_local("/data", "local[8]") and not is_machine_local("hdfs://store/data", "yarn")
+
+
+def test_a_damaged_state_is_an_error(spark, scratch):
+    from rankstats.operators.merge import newest_version
+
+    assert newest_version(spark, f"{scratch}/no-state") == (None, None, 0)
+    spark.createDataFrame([("x",)], "value string").write.text(f"{scratch}/bad-state/finished")
+    with pytest.raises(Exception):
+        newest_version(spark, f"{scratch}/bad-state")

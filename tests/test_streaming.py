@@ -14,7 +14,7 @@ from rankstats.plans import movies as M
 from rankstats.plans import reviews as R
 from rankstats.sources.tables import read_corpus_lines, read_reviews
 from rankstats.streaming import reviews as S
-from tests.conftest import assert_same_rows, rows_of_spark, table_dir
+from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark, table_dir
 
 
 def land(spark, source: str, table: str, landing: str, parts: int, wave: int) -> None:
@@ -63,6 +63,12 @@ def test_stream_equals_batch(spark, scratch, name, job, batch, table):
     assert_same_rows(got, want)
 
 
+def test_bursts_equal_sql_after_a_restart(spark, scratch, duck):
+    got = rows_of_spark(two_waves(spark, scratch, "bursts", S.stream_rating_bursts, "reviews"))
+    assert got
+    assert_same_rows(got, rows_of_duck(duck("odd"), S.STREAM_RATING_BURSTS_SQL))
+
+
 def _late_batch(spark, d):
     from rankstats.functions.fields import clean_text, read_event_time
 
@@ -122,6 +128,7 @@ STREAMS = [
     S.stream_most_reviewed,
     S.stream_top_rated,
     S.stream_daily_review_counts,
+    S.stream_rating_bursts,
 ]
 
 
