@@ -23,12 +23,11 @@ LEAST_LETTERS = 3
 def topical_words(counts: DataFrame, files: int, size: int = VOCABULARY) -> DataFrame:
     """``word, place`` of the words that tell files apart best, from counts per ``corpus, word``.
 
-    A word's weight is its count times the logarithm of how rare it is among the files. Words that most
-    files have, or only one, are left out (with fewer than three files all words count).
+    A word's weight is its count times the logarithm of how rare it is among the files. Words that most files
+    have are left out, and from ten files on also those that only one has.
     """
     usage = counts.groupBy("word").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("files"))
-    if files > 2:
-        usage = usage.filter((F.col("files") > 1) & (F.col("files") <= EVERYWHERE * files))
+    usage = usage.filter(F.col("files").between(2 if files >= 10 else 1, max(1, int(EVERYWHERE * files))))
     weight = F.col("n") * F.log(F.lit(1.0 + files) / F.col("files"))
     best = top_k(usage.filter(F.length("word") >= LEAST_LETTERS), size, [weight.desc(), F.col("word").asc()])
     words = [r["word"] for r in best.select("word").collect()]  # no more than ``size``

@@ -52,3 +52,12 @@ def test_topics_of_a_corpus_without_words(spark, scratch):
     folder = f"{scratch}/no-topics"
     spark.createDataFrame([(1, "a", "12 34"), (2, "b", None)], "line_id long, corpus string, text string").write.parquet(f"{folder}/corpus_lines.parquet")
     assert corpus_topics(spark, folder).collect() == []
+
+
+def test_topics_of_few_files(spark, scratch):
+    folder = f"{scratch}/few-topics"
+    rows = [(i, f"{name}{i % 2}", " ".join(THEMES[name] + COMMON)) for i in range(40) for name in THEMES if (i % 2, name) != (1, "farm")]
+    spark.createDataFrame(rows, "line_id long, corpus string, text string").write.parquet(f"{folder}/corpus_lines.parquet")
+    found = corpus_topics(spark, folder, topics=3).collect()
+    assert len(found) == 15
+    assert not {w for r in found for w in r["words"]} & set(COMMON)
