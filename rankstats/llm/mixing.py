@@ -5,9 +5,9 @@ source's target over the source's size, times the document's preference. The who
 is certain. For the rest, documents are ranked by random odds over inclusion odds, and taken in that
 order until the source's target is met.
 
-The place where a source's order is cut is found from word totals of narrow bands of ranks. Only the
-documents of the one band that holds the cut are sorted, so a source with most of the rows is spread
-over all tasks like any other.
+The place where a source's order is cut is found from word totals of bands of ranks, and then of narrower
+bands within the one that holds the cut. Only the documents of one narrow band, a 16-millionth of a source,
+are sorted, so a source with most of the rows is spread over all tasks like any other.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from rankstats.llm.common import NON_SPACE, stored, unit_hash
 
-#: Bands that a source's rank order is summed in.
+#: Bands that a source's rank order is summed in, and narrow bands in each of these.
 BANDS = 4096
+#: Preferences are rounded to this many steps for each doubling, between 2 ** -64 and 2 ** 64, so that a source
+#: has few different ones.
+PREFERENCE_STEPS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -26,6 +29,54 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(NON_SPACE)), F.lit(0)).cast("long")
 
 
+def longer_first(text: Column) -> Column:
+    """A preference for longer texts: each doubling of the length adds as much as the one before."""
+    return F.log2(F.length(text) + F.lit(1.0))
+
+
+def rounded_preference(preference: Column) -> Column:
+    """``preference`` in steps; null, negative and undefined ones count as 0."""
+    value = preference.cast("double")
+    power = F.greatest(F.least(F.log2(value), F.lit(64.0)), F.lit(-64.0))
+    steps = F.pow(F.lit(2.0), F.round(power * PREFERENCE_STEPS) / PREFERENCE_STEPS)
+    return F.when((value > 0) & ~F.isnan(value), steps).otherwise(0.0)
+
+
+def copy_rates(levels: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """``of, source_size, target, rate``: the expected copies of a document of preference 1, for each source.
+
+    ``levels`` has ``source, liking, words``: the words of each preference. Documents whose preference calls for
+    more than ``most`` copies get that many, and the others share what is left of the target. In descending order of
+    preference, the first one that stays within ``most`` has the rate of all that follow. A null ``rate``
+    means that all documents with a preference get ``most`` copies.
+    """
+    order = Window.partitionBy("of").orderBy(F.col("liking").desc())
+    above = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("liking")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        targets.withColumnRenamed("source", "of")
+        .join(levels, F.col("of").eqNullSafe(F.col("source")))
+        .withColumn("rate", (F.col("target") - above * F.lit(float(most))) / F.nullif(rest, F.lit(0.0)))
+        .groupBy("of", "source_size", "target")
+        .agg(F.max(F.when(F.col("rate") * F.col("liking") <= most, F.col("rate"))).alias("rate"))
+    )
+
+
+def first_reaching(totals: DataFrame, band: str) -> DataFrame:
+    """``cut_of, cut, open, before``: each source's first band up to which its words reach ``open``.
+
+    ``totals`` has ``of, open, before, words`` for each ``band``, where ``before`` counts the words ahead of all of
+    its bands; in the result it counts those ahead of the band found.
+    """
+    up_to = Window.partitionBy("of").orderBy(band)
+    return (
+        totals.withColumn("reached", F.col("before") + F.sum("words").over(up_to))
+        .filter(F.col("reached") >= F.col("open"))
+        .groupBy(F.col("of").alias("cut_of"), "open")
+        .agg(F.min(band).alias("cut"), F.min_by(F.col("reached") - F.col("words"), F.col(band)).alias("before"))
+    )
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size``.
 
@@ -68,36 +119,29 @@ def mix_sources(
 
     ``size`` counts words, ``copies`` says how often the mix takes the document and ``taken`` how many
     words that makes. ``preference`` (default 1 for all) raises or lowers a document's expected copies
-    against others of its source; null or negative counts as 0. No document is taken more than ``most``
+    against others of its source, rounded to within 3%; null or negative counts as 0. No document is taken more than ``most``
     times, rounded down. The random numbers come from the key, the text and ``seed``, so a rerun takes
     the same documents. Empty texts have no words to give and are taken never; an empty table gives no
-    rows. A source ends within half a document of its target, unless preferences leave too few copies. With
+    rows. A source ends within half a document of its target, unless documents of preference 0 leave too few copies. With
     ``whole_rows`` another column, ``document``, has the row of ``docs`` as a struct.
     """
-    liking = F.lit(1.0) if preference is None else F.greatest(F.coalesce(preference, F.lit(0.0)), F.lit(0.0))
+    liking = F.lit(1.0) if preference is None else rounded_preference(preference)
     rows = docs.select(
         F.col(key).alias("id"),
         *([F.struct("*").alias("document")] if whole_rows else []),
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
-        liking.cast("double").alias("liking"),
+        liking.alias("liking"),
         unit_hash(F.lit(seed), F.col(key), F.col(text)).alias("random"),
     )
     if not whole_rows:
         rows = stored(rows, "document-sizes")
-    sums = rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked_size")
-    )
-    sums = stored(sums, "source-sizes")
-    targets = source_targets(sums.select("source", "source_size"), weights, most)
-    rates = stored(
-        targets.withColumnRenamed("source", "of")
-        .join(sums.select("source", "liked_size"), F.col("of").eqNullSafe(F.col("source")))
-        .select("of", "source_size", "target", (F.col("target") / F.nullif("liked_size", F.lit(0.0))).alias("rate")),
-        "source-targets",
-    )
+    levels = stored(rows.groupBy("source", "liking").agg(F.sum("size").alias("words")), "source-sizes")
+    sizes = levels.groupBy("source").agg(F.sum("words").alias("source_size"))
+    rates = stored(copy_rates(levels, source_targets(sizes, weights, most), most), "source-targets")
 
-    expected = F.least(F.coalesce(F.col("rate") * F.col("liking"), F.lit(0.0)), F.lit(float(most)))
+    share = F.least(F.coalesce(F.col("rate") * F.col("liking"), F.lit(float(most))), F.lit(float(most)))
+    expected = F.when(F.col("liking") > 0, share).otherwise(0.0)
     whole = F.floor(expected + 1e-9)
     chance = F.greatest(expected - F.col("whole"), F.lit(0.0))
     odds = F.col("random") / (1 - F.col("random")) * (1 - F.col("chance")) / F.col("chance")
@@ -107,36 +151,27 @@ def mix_sources(
         .withColumn("chance", F.when(F.col("size") > 0, chance).otherwise(0.0))
         .withColumn("rank", F.when(F.col("chance") > 1e-9, odds))
         # The rank over 1 + the rank runs from 0 to 1, and so do the bands.
-        .withColumn("band", F.floor(F.col("rank") / (1 + F.col("rank")) * BANDS).cast("int"))
+        .withColumn("narrow", F.floor(F.col("rank") / (1 + F.col("rank")) * BANDS * BANDS))
+        .withColumn("band", F.floor(F.col("narrow") / BANDS))
     )
 
     in_band = ranked.groupBy("of", "target", "band").agg(
-        F.sum(F.when(F.col("band").isNotNull(), F.col("size")).otherwise(0)).alias("words"),
-        F.sum(F.col("size") * F.col("whole")).alias("certain"),
+        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain")
     )
-    up_to = Window.partitionBy("of").orderBy(F.col("band").asc_nulls_first())
     certain = F.sum("certain").over(Window.partitionBy("of"))
-    cuts = (
-        in_band.withColumn("open", F.col("target") - certain)
-        .withColumn("reached", F.sum("words").over(up_to))
-        .filter(F.col("band").isNotNull() & (F.col("reached") >= F.col("open")))
-        .groupBy("of")
-        .agg(
-            F.min("band").alias("cut"),
-            # The open words of the cut band: what the bands before it leave.
-            F.min_by(F.col("open") - F.col("reached") + F.col("words"), F.col("band")).alias("open"),
-        )
-        .select(F.col("of").alias("cut_of"), "cut", "open")
-    )
-    cuts = stored(cuts, "source-cuts")
+    totals = in_band.withColumn("open", F.col("target") - certain).withColumn("before", F.lit(0).cast("long"))
+    wide = stored(first_reaching(totals.filter(F.col("band").isNotNull()), "band"), "source-bands")
+    within = ranked.join(wide, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("band") == F.col("cut")))
+    narrow = within.groupBy("of", "open", "before", "narrow").agg(F.sum("size").alias("words"))
+    cuts = stored(first_reaching(narrow, "narrow"), "source-cuts")
     placed = ranked.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left")
 
-    at_cut = F.col("band") == F.col("cut")
+    at_cut = F.col("narrow") == F.col("cut")
     sure = placed.filter(~F.coalesce(at_cut, F.lit(False))).withColumn(
-        "extra", F.col("band").isNotNull() & (F.col("cut").isNull() | (F.col("band") < F.col("cut")))
+        "extra", F.col("narrow").isNotNull() & (F.col("cut").isNull() | (F.col("narrow") < F.col("cut")))
     )
     in_order = Window.partitionBy("of").orderBy("rank", "id", "size")
-    so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = F.col("before") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     # The document at the cut is in if that brings the source nearer to its target.
     edge = placed.filter(at_cut).withColumn("extra", so_far - F.col("size") / 2 <= F.col("open"))
 

@@ -94,8 +94,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix with the sources' target weights."""
-    mix = mixing.mix_sources(table(spark, data_dir, "documents"))
+    """How many words of each document go into a mix with the sources' target weights, where longer texts are likelier."""
+    mix = mixing.mix_sources(table(spark, data_dir, "documents"), preference=mixing.longer_first(F.col("text")))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

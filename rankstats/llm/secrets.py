@@ -9,14 +9,21 @@ encoding that its characters suggest (decimal, hexadecimal, base 32 or base 64):
 * serial correlation: does a character's place in the alphabet tell nothing about the next one's?
 
 The least of the three p-values says how well a token passes for random. Secrets have such p-values all
-over the range, ordinary tokens have them near 0, but short ones fail less clearly. So each encoding and
-length has its own limit, from the counts of all tokens of the corpus: tokens in the upper half of the
-range show how many secrets there are, and the limit is the lowest above which tokens beyond that number
-are no more than the false-discovery rate allows.
+over the range, ordinary tokens have them near 0, but short ones fail less clearly. A token is reported
+if either of two controls of the false-discovery rate, over all tokens of the corpus, lets it pass:
+
+* Many secrets of a kind show by their number. Each encoding and length has its own limit: tokens in the
+  upper half of the range tell how many secrets there are, and the limit is the lowest above which tokens
+  beyond that number are no more than the rate allows.
+* A single secret shows by its own evidence: how unlikely it is that an ordinary token of its length uses its
+  alphabet so evenly. Ordinary tokens repeat their letters as language does. The longer the token, the
+  stronger the evidence, and the more tokens there are, the more of it is needed.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +56,8 @@ ENCODINGS = {
 }
 #: Steps of the range of p-values in which tokens are counted.
 STEPS = 50
+#: The chance that two letters of an ordinary text are the same; it is about this high in European languages.
+COINCIDENCE = 0.065
 FALSE_DISCOVERY_RATE = 0.05
 
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
@@ -82,19 +91,37 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def randomness(token: Column, alphabet: str) -> Column:
-    """The least p-value of the three tests, times three, for a token over ``alphabet``."""
+def excess(token: Column, alphabet: str) -> Column:
+    """The chi-squared statistic of even use of ``alphabet``, less what it is on average for random tokens."""
     k = len(alphabet)
     n = F.length(token).cast("double")
-    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-
     letters = F.array(*[F.lit(c) for c in alphabet])
     squares = F.aggregate(
         F.transform(letters, lambda c: n - F.length(F.replace(token, c, F.lit("")))),
         F.lit(0.0),
         lambda total, count: total + count * count,
     )
-    uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+    return squares * k / n - n - (k - 1)
+
+
+def evidence(token: Column, alphabet: str) -> Column:
+    """Decimal places, rounded down, of a bound on the chance that an ordinary token uses ``alphabet`` so evenly.
+
+    For ordinary tokens the statistic grows with the length. The bound is that of a normal distribution's tail.
+    """
+    k = len(alphabet)
+    ordinary = (F.length(token) - 1) * max(k * COINCIDENCE - 1, 0.0)
+    below = (ordinary - excess(token, alphabet)) / F.sqrt(2 * (k - 1) + 4 * ordinary)
+    return F.floor(F.pow(F.greatest(below, F.lit(0.0)), F.lit(2.0)) / 2 * math.log10(math.e)).cast("int")
+
+
+def randomness(token: Column, alphabet: str) -> Column:
+    """The least p-value of the three tests, times three, for a token over ``alphabet``."""
+    k = len(alphabet)
+    n = F.length(token).cast("double")
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+
+    uneven = excess(token, alphabet) / F.sqrt(2 * (k - 1) * (n - 1) / n)
 
     after = F.slice(places, 2, F.length(token) - 1)
     before = F.slice(places, 1, F.length(token) - 1)
@@ -121,12 +148,17 @@ def encoding_of(token: Column) -> Column:
 
 
 def tested(token: Column) -> Column:
-    """``encoding, octave, step`` of a token: its group for the limits, and its place in the range."""
-    p = F.coalesce(*[F.when(token.rlike(whole), randomness(token, letters)) for whole, letters in ENCODINGS.values()])
+    """``encoding, octave, step, places`` of a token: its group, its place in the range, and its own evidence."""
+    p, places = [
+        F.coalesce(*[F.when(token.rlike(whole), measure(token, letters)) for whole, letters in ENCODINGS.values()])
+        for measure in (randomness, evidence)
+    ]
     return F.struct(
         encoding_of(token).alias("encoding"),
         F.floor(F.log2(F.length(token).cast("double"))).cast("int").alias("octave"),
         F.least(F.floor(p * STEPS), F.lit(STEPS - 1)).cast("int").alias("step"),
+        # A token that fails the tests has no evidence for it.
+        F.when(p * STEPS >= 1, places).otherwise(0).alias("places"),
     )
 
 
@@ -151,6 +183,20 @@ def limits(tokens: DataFrame, rate: float) -> DataFrame:
     )
 
 
+def least_evidence(tokens: DataFrame, rate: float) -> DataFrame:
+    """One row with ``enough``: the fewest places from which a token is reported on its own; null if none is.
+
+    From there on, all ``tokens`` together would give ordinary ones that look as even by chance in no more than
+    ``rate`` of the tokens found (the procedure of Benjamini and Hochberg).
+    """
+    from_here = F.sum("n").over(Window.orderBy(F.col("places").desc()))
+    everything = F.sum("n").over(Window.partitionBy())
+    # There are at most some hundred different numbers of places.
+    counts = tokens.groupBy("places").agg(F.count("*").alias("n"))
+    wrong = everything * F.pow(F.lit(10.0), -F.col("places")) / from_here
+    return counts.withColumn("wrong", wrong).agg(F.min(F.when(F.col("wrong") <= rate, F.col("places"))).alias("enough"))
+
+
 def find_secrets(
     docs: DataFrame, key: str = "doc_id", text: str = "text", rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
@@ -174,19 +220,20 @@ def find_secrets(
     group = F.concat_ws(":", "encoding", "octave")
     # One row with a limit for each encoding and power of two in length.
     least = limits(tokens, rate).agg(F.map_from_entries(F.collect_list(F.struct(group, "least"))).alias("least"))
-    random = F.filter(
-        "other",
-        lambda t: t["test"]["step"]
-        >= F.coalesce(
-            F.try_element_at("least", F.concat_ws(":", t["test"]["encoding"], t["test"]["octave"])), F.lit(STEPS)
-        ),
-    )
+    found = least.crossJoin(least_evidence(tokens, rate))
+
+    def reported(t: Column) -> Column:
+        own_group = F.concat_ws(":", t["test"]["encoding"], t["test"]["octave"])
+        in_group = t["test"]["step"] >= F.coalesce(F.try_element_at("least", own_group), F.lit(STEPS))
+        return in_group | F.coalesce(t["test"]["places"] >= F.col("enough"), F.lit(False))
+
+    random = F.filter("other", reported)
     spans = F.concat("known", F.transform(random, lambda t: t["span"]))
     kinds = F.array(*[F.lit(k) for k in [*KNOWN, RANDOM]])
     in_order = F.array_sort(
         F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s.alias("span")))
     )
-    return scanned.crossJoin(F.broadcast(least)).select(
+    return scanned.crossJoin(F.broadcast(found)).select(
         F.col("id").alias(key), F.transform(in_order, lambda s: s["span"]).alias("spans")
     )
 

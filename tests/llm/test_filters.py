@@ -229,3 +229,29 @@ def test_secrets_of_known_and_unknown_forms(spark, texts):
     assert kinds[3] == ["assign", "hex"]
     assert kinds[4] == []
     assert sum(kinds[i] == ["random"] for i in unknown) >= 0.8 * len(unknown)
+
+
+def test_a_single_secret_is_found_among_ordinary_words(spark):
+    # The tokens are made up for the test. Each trial is a corpus of its own with one random token.
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    ordinary = [
+        "Donaudampfschifffahrtsgesellschaft", "pneumonoultramicroscopicsilicovolcanoconiosis", "articles/archive/garden/winter",
+        "thewindowoftheriverandthegardenofthestone", "AbstractSingletonProxyFactoryBean", "DEPARTMENTOFTHEINTERIORANDOTHERS", "1" * 24,
+    ]
+    pick = random.Random(11)
+    secret = ["".join(pick.choice(alphabet) for _ in range(40)) for _ in range(100)]
+    tests = spark.createDataFrame([(v,) for v in secret + ordinary], "token string").select("token", secrets.tested(F.col("token")).alias("test"))
+    places = {r["token"]: r["test"]["places"] for r in tests.collect()}
+    found = 0
+    for token in secret:
+        corpus = [(places[t],) for t in [token, *ordinary * 20]]
+        total = len(corpus)
+        enough = [p for (p,) in corpus if total * 10.0**-p <= 0.05 * sum(q >= p for (q,) in corpus)]
+        found += bool(enough) and places[token] >= min(enough)
+        assert not any(enough and places[t] >= min(enough) for t in ordinary)
+    assert found >= 90
+
+    docs = spark.createDataFrame([(0, f"see {secret[0]} here")] + [(1 + i, f"a {w} b") for i, w in enumerate(ordinary * 20)], "doc_id long, text string")
+    got = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
+    assert got.pop(0) == [secret[0]]
+    assert not any(got.values())

@@ -67,6 +67,29 @@ def test_mix_prefers_documents(spark):
     assert sum(r["taken"] for r in got if r["doc_id"] < 1000) == pytest.approx(next(r["target"] for r in got if r["doc_id"] == 1), abs=3)
 
 
+@pytest.mark.parametrize("bands", [2, 4096])
+def test_unequal_odds_meet_targets_and_limits(spark, bands, monkeypatch):
+    monkeypatch.setattr(mixing, "BANDS", bands)
+    pick = random.Random(8)
+    rows = [(i, "word " * pick.choice([1, 3, 9, 60]), "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # The first source may give three copies of everything and no more, the last one gives up most of its words.
+    for weights in ((100, 2, 1), (1, 1, 1)):
+        got = {r["doc_id"]: r for r in mixing.mix_sources(docs, weights=weights, preference=mixing.longer_first(F.col("text"))).collect()}
+        for source in "abc":
+            own = [got[i] for i, _, s in rows if s == source]
+            assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=31)
+            assert all(r["copies"] <= 3 for r in own)
+            short, long = ([r["copies"] for r in own if r["size"] == n] for n in (1, 60))
+            assert sum(short) / len(short) <= sum(long) / len(long)
+
+
+def test_preferences_of_any_size(spark):
+    values = [None, float("nan"), -1.0, 0.0, 1e-300, 0.5, 3.0, 1e300, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(mixing.rounded_preference(F.col("v")).alias("p"))
+    assert [r["p"] for r in df.collect()] == [0, 0, 0, 0, 2**-64, 0.5, pytest.approx(3, rel=0.03), 2**64, 2**64]
+
+
 def test_mix_of_odd_rows_keeps_whole_rows(documents, texts):
     got = mixing.mix_sources(documents, whole_rows=True).collect()
     assert sorted(r["doc_id"] for r in got) == sorted(texts)
