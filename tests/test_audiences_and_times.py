@@ -35,6 +35,20 @@ def test_pairs_of_a_busy_reviewer_are_dealt_out(spark):
     assert found == Counter(p for _, movies in lists for p in combinations(movies, 2))
 
 
+def test_only_the_most_similar_pairs_leave_a_task(spark):
+    seen = {u: sorted({(u * u + 7 * i * i) % 90 for i in range(2 + u % 30)}) for u in range(60)}
+    df = spark.createDataFrame([(str(u), m) for u, m in seen.items()], "user_id string, movies array<int>")
+    fans = {m: {u for u in seen if m in seen[u]} for m in range(90)}
+    want = set()
+    for a in fans:
+        for first in (0, 40, 80):
+            shared = [(b, len(fans[a] & fans[b])) for b in range(first, min(first + 40, 90)) if b != a and fans[a] & fans[b]]
+            scored = [(a, b, n, n / len(fans[a] | fans[b])) for b, n in shared]
+            want |= set(sorted(scored, key=lambda p: (-p[3], p[1]))[:3])
+    found = [tuple(r) for r in audiences.common_reviewers(df, block=16, width=40, k=3).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def test_ratings_at_the_same_moment_and_replaced_ones(spark, landed):
     data = landed([
         ("u", "m", "4", "100"), ("v", "m", "1.1", "100"), ("u", "m", "2", "200"), ("w", "m", "NaN", "200"),
