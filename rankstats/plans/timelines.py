@@ -1,7 +1,7 @@
 """Reviews in the order of time: what was known before each rating, and the sittings that reviews were written in.
 
 A movie or a reviewer may hold a large share of all reviews, so no window here runs over all rows of one. Rows are
-put in order within an hour or a day, and the hours or days of a key, few in number, carry the rest forward.
+put in order within a month or a day, and the months or days of a key, few in number, carry the rest forward.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from rankstats.sources.tables import read_reviews
 
 #: Ratings are added up in this type, so that what is added and later taken away again leaves nothing behind.
 EXACT = "decimal(38,12)"
+#: Rows of a movie or reviewer above which they are dealt out by month.
+BUSY = 100_000
 
 
 def part_of_time(time: str, seconds: int) -> Column:
@@ -24,32 +26,40 @@ def part_of_time(time: str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / F.lit(seconds))
 
 
-def running_sums(changes: DataFrame, key: str, time: str, sums: list[str]) -> DataFrame:
-    """The sums of all rows of a key before each of its times: ``key, time, *sums``, one row for each time."""
-    moments = changes.groupBy(key, time).agg(*[F.sum(c).alias(c) for c in sums]).withColumn("_hour", part_of_time(time, 3600))
-    hours = moments.groupBy(key, "_hour").agg(*[F.sum(c).alias(f"_{c}") for c in sums])
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(key, "_hour", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
-    within = Window.partitionBy(key, "_hour").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    inside = moments.select(key, "_hour", time, *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(c) for c in sums])
-    return inside.join(hours, [key, "_hour"]).select(key, time, *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums])
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more than ``BUSY`` rows. There are few, as each stands for so many."""
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > BUSY).select(key)
 
 
-def known_before(history: DataFrame, key: str, prefix: str) -> DataFrame:
-    """``key, valid_from, <prefix>_count, <prefix>_avg``: the ratings in force just before each time of a key.
+def with_known_before(rows: DataFrame, history: DataFrame, key: str, prefix: str) -> DataFrame:
+    """``rows`` with ``<prefix>_count, <prefix>_avg``: the ratings of the same key in force just before ``valid_from``.
 
-    A rating comes into force after the moment it was made, and leaves after the moment that replaced it.
+    ``rows`` has the rows of ``history``, and may have more columns. A rating comes into force after the moment it was
+    made, and leaves after the moment that replaced it. Rows move once, to the others of their key. Those of a busy
+    key are dealt out by month, and begin with what the months before add up to.
     """
     usable = F.col("rating").isNotNull() & ~F.isnan("rating")
-    rating = F.when(usable, F.col("rating")).cast(EXACT)
-    entry = F.struct(F.col("valid_from").alias("at"), usable.cast("long").alias("n"), rating.alias("total"))
-    leave = F.struct(F.col("valid_to").alias("at"), (-usable.cast("long")).alias("n"), (-rating).alias("total"))
-    changes = history.select(key, F.explode(F.array(entry, leave)).alias("c")).filter("c.at is not null").select(
-        key, F.col("c.at").alias("valid_from"), F.col("c.n").alias("n"), F.coalesce("c.total", F.lit(0).cast(EXACT)).alias("total")
-    )
-    known = running_sums(changes, key, "valid_from", ["n", "total"])
-    mean = F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n"))
-    return known.select(key, "valid_from", F.col("n").alias(f"{prefix}_count"), mean.alias(f"{prefix}_avg"))
+    n = F.when(usable, F.col("_sign")).otherwise(0).cast("long")
+    total = F.coalesce(F.when(usable, F.col("rating") * F.col("_sign")).cast(EXACT), F.lit(0).cast(EXACT))
+    busy = F.broadcast(busy_keys(history, key).withColumn("_busy", F.lit(True)))
+
+    def changes(entries: DataFrame) -> DataFrame:
+        # Of a rating that leaves, only key, time and rating matter.
+        left = [F.col(c) if c in (key, "rating") else F.lit(None).cast(t).alias(c) for c, t in entries.dtypes]
+        leaves = history.filter(F.col("valid_to").isNotNull()).select(*left, F.col("valid_to").alias("_at"), F.lit(-1).alias("_sign"))
+        both = entries.select("*", F.col("valid_from").alias("_at"), F.lit(1).alias("_sign")).unionByName(leaves)
+        return both.join(busy, key, "left").withColumn("_month", F.when(F.col("_busy"), part_of_time("_at", 30 * 86400)))
+
+    months = changes(history).filter("_busy").groupBy(key, "_month").agg(F.sum(n).alias("_n"), F.sum(total).alias("_total"))
+    past = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "_month", *[F.sum(c).over(past).alias(f"{c}_past") for c in ("_n", "_total")])
+
+    earlier = Window.partitionBy(key, "_month").orderBy(F.unix_micros("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    summed = changes(rows).withColumn("_n", F.sum(n).over(earlier)).withColumn("_total", F.sum(total).over(earlier))
+    summed = summed.filter("_sign = 1").join(months, [key, "_month"], "left")
+    count, known = (F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_past", F.lit(0)) for c in ("_n", "_total"))
+    mean = F.when(count > 0, known.cast("double") / count)
+    return summed.select(*rows.columns, count.alias(f"{prefix}_count"), mean.alias(f"{prefix}_avg"))
 
 
 def ratings_as_of(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -61,8 +71,8 @@ def ratings_as_of(spark: SparkSession, data_dir: str, state_dir: str | None = No
     from later ratings, and models can learn from it.
     """
     history = materialize(rating_history(spark, data_dir, state_dir), f"{run_folder(spark, 'ratings_as_of')}/history")
-    movies, users = known_before(history, "movie_id", "movie"), known_before(history, "user_id", "user")
-    rows = history.join(movies, ["movie_id", "valid_from"]).join(users, ["user_id", "valid_from"])
+    rows = with_known_before(history, history, "movie_id", "movie")
+    rows = with_known_before(rows, history, "user_id", "user")
     return rows.select(
         "user_id", "movie_id", F.col("valid_from").alias("rated_at"), "rating", "movie_count", "movie_avg", "user_count", "user_avg"
     )

@@ -64,6 +64,23 @@ def test_ratings_at_the_same_moment_and_replaced_ones(spark, landed):
     assert seen["x", "m", 90001] == (3, pytest.approx(10 / 3), 0, None)
 
 
+def test_ratings_of_busy_movies_and_reviewers_over_months(spark, landed, monkeypatch):
+    monkeypatch.setattr(timelines, "BUSY", 20)
+    made = {(i * i % 7, i % 5 * (i % 3), i * 1_000_003 % 90 * 200_000): 1 + i % 9 / 2 for i in range(300)}
+    data = landed([(str(u), str(m), str(r), str(t)) for (u, m, t), r in made.items()])
+    ends = {(u, m, t): min((x for v, n, x in made if (v, n) == (u, m) and x > t), default=None) for u, m, t in made}
+
+    def known(key: int, of: int, at: int) -> tuple:
+        found = [r for k, r in made.items() if k[key] == of and k[2] < at and (ends[k] is None or ends[k] >= at)]
+        return len(found), pytest.approx(sum(found) / len(found)) if found else None
+
+    rows = timelines.ratings_as_of(spark, data).withColumn("t", F.unix_seconds("rated_at")).collect()
+    assert len(rows) == len(made)
+    for r in rows:
+        assert (r["movie_count"], r["movie_avg"]) == known(1, int(r["movie_id"]), r["t"])
+        assert (r["user_count"], r["user_avg"]) == known(0, int(r["user_id"]), r["t"])
+
+
 def test_sittings_end_after_the_gap_and_pass_midnight(spark, landed):
     night = 86400 - 60
     times = [0, 1800, 3601, night, night + 1800, night + 3600, 3 * 86400]
