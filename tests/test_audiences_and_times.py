@@ -90,6 +90,31 @@ def test_sittings_end_after_the_gap_and_pass_midnight(spark, landed):
     assert sorted(map(tuple, found)) == [("u", 0, 1800, 2), ("u", 3601, 3601, 1), ("u", night, night + 3600, 2), ("u", 259200, 259200, 1), ("v", 5, 5, 0)]
 
 
+def test_sittings_of_a_day_move_once(spark):
+    visits = spark.createDataFrame([("u", dt.datetime(2020, 1, 1), "m")], "user_id string, rated_at timestamp, movie_id string")
+    plan = timelines.day_sittings(visits, 30)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_sittings_over_several_nights_and_with_repeated_rows(spark, landed):
+    # Steps of up to three quarters of an hour, so many sittings pass midnight, some with one movie on both sides.
+    times = {u: [90_000 * u + sum(i * i * (u + 7) % 2700 for i in range(n)) for n in range(400)] for u in range(4)}
+    rows = [(str(u), None if i % 11 == 0 else str(i % 3), "3", str(t)) for u in times for i, t in enumerate(times[u])]
+    data = landed(rows + rows[::2])
+    for gap in (0, 30, 2000):
+        want = []
+        for u in map(str, times):
+            sittings: list[list] = []
+            for time, movie in [(int(t), m) for v, m, _, t in rows if v == u]:
+                if not sittings or time - sittings[-1][-1][0] > gap * 60:
+                    sittings.append([])
+                sittings[-1].append((time, movie))
+            want += [(u, s[0][0], s[-1][0], len({m for _, m in s} - {None})) for s in sittings]
+        start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
+        found = timelines.reviewer_sessions(spark, data, gap).select("user_id", start, end, "movies").collect()
+        assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_phrases_from_the_index_alone(spark):
     texts = ["The end -- of THE end of\tthe end", "end of; section", None, "end section", "na na na na", "Key of key"]
     lines = spark.createDataFrame([(i, "c", t) for i, t in enumerate(texts)], "line_id long, corpus string, text string")
