top_k_phrases: count phrases in groups first, and singly only where one may win

Symptom: top_k_phrases shuffled 203 MB for 56 MB of text to return 100 rows.
Evidence: Most phrases are rare, so the partial counts still had 9.2 million rows to shuffle. A filter on the number of words also made each text be split twice.
Fix: Count phrases in 65,536 groups by hash, then count singly only those in the largest groups. If a smaller group could still hold one of the first k, all such groups are counted. Each text is split once per pass.
Effect: at 1 GB of input CPU 557 -> 435 s, shuffle 1.74 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.07 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 738 -> 36 MB; at 6 GB of input CPU 3740 -> 1847 s, shuffle 8.67 -> 0.18 GB, spill 7.97 -> 0.00 GB, read 3.23 -> 6.46 GB, longest task 105 -> 27 s, peak JVM execution memory of a task 1275 -> 50 MB; with hot keys, at 1 GB of input CPU 577 -> 436 s, shuffle 1.74 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.07 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 738 -> 36 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from rankstats.sources.storage import materialize
 
+#: Groups that keys are counted in before they are counted themselves.
+GROUPS = 1 << 16
+
 
 def by_count_then_key(measure: str = "count", key: str | Sequence[str] = "word") -> list[Column]:
     """Sort order: ``measure`` descending, then the key columns ascending, nulls first."""
@@ -35,6 +38,29 @@ def top_k_by_count(df: DataFrame, k: int, key: str = "word", measure: str = "cou
     return top_k(df, k, by_count_then_key(measure, key))
 
 
+def top_k_frequent(rows: DataFrame, k: int, key: str, work_path: str) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` with their ``count``, ties by ``key`` ascending.
+
+    Where most keys are rare, counting each of them shuffles nearly all rows. So rows are first counted in groups of
+    keys with the same hash, and then only the keys of the largest groups one by one: no key can have more rows than
+    its group. If a smaller group could still hold one of the first ``k``, the keys of all such groups are counted.
+    """
+    grouped = rows.select(key, F.pmod(F.xxhash64(key), F.lit(GROUPS)).alias("_group"))
+    sizes = materialize(grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")), f"{work_path}/groups")
+
+    def best_of_groups(least: int) -> DataFrame:
+        # There are at most GROUPS rows to broadcast.
+        large = F.broadcast(sizes.filter(F.col("_size") >= least))
+        return top_k_by_count(grouped.join(large, "_group", "left_semi").groupBy(key).count(), k, key)
+
+    least = top_k(sizes, 10 * k, [F.col("_size").desc()]).agg(F.min("_size")).first()[0] or 0
+    found = materialize(best_of_groups(least), f"{work_path}/found")
+    n, last = found.agg(F.count(F.lit(1)), F.min("count")).first()
+    if n == k and last >= least:
+        return top_k_by_count(found, k, key)
+    return best_of_groups(last if n == k else 0)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: str | Sequence[str],

@@ -23,6 +23,7 @@ from rankstats.operators.ranking import (
     index_small,
     top_k,
     top_k_by_count,
+    top_k_frequent,
     top_k_per_group,
 )
 from rankstats.operators.words import count_tokens, explode_tokens
@@ -647,12 +648,11 @@ def top_k_phrases(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
 
     A phrase is two neighbouring white-space tokens of a line; blanks between them don't matter.
     """
-    words = F.filter(whitespace_tokens("text"), lambda t: t != "")
-    lines = read_corpus_lines(spark, data_dir).select(words.alias("w")).filter(F.size("w") > 1)
-    phrases = F.zip_with(
-        F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    return top_k_by_count(lines.select(F.explode(phrases).alias("phrase")).groupBy("phrase").count(), k, key="phrase")
+    lines = read_corpus_lines(spark, data_dir).select(F.filter(whitespace_tokens("text"), lambda t: t != "").alias("w"))
+    # Lines with fewer than two words give no phrase; a filter on their number would split each text twice.
+    n = F.greatest(F.size("w") - 1, F.lit(0))
+    phrases = F.zip_with(F.slice("w", 1, n), F.slice("w", 2, n), lambda a, b: F.concat_ws(" ", a, b))
+    return top_k_frequent(lines.select(F.explode(phrases).alias("phrase")), k, "phrase", run_folder(spark, "top_k_phrases"))
 
 
 TOP_K_PHRASES_SQL = """

@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from rankstats.operators.ranking import by_count_then_key, top_k_per_group
+from rankstats.operators.ranking import GROUPS, by_count_then_key, top_k_frequent, top_k_per_group
 from rankstats.operators.ratings import above_thresholds, clean_movies, enrich, movie_stats, typed_reviews
 from rankstats.plans import corpus as C
 from rankstats.plans import pairs as P
@@ -85,3 +85,28 @@ def test_scans_are_not_reshuffled(spark, scratch, files):
     folder = f"{scratch}/{files}-files"
     read_reviews(spark, table_dir("sf0.001")).repartition(files).write.parquet(f"{folder}/reviews.parquet")
     assert "Exchange" not in plan(read_reviews(spark, folder))
+
+
+def test_rare_phrases_are_not_shuffled(spark, scratch):
+    data = f"{scratch}/rare_phrases"
+    rows = [(i, "c", f"of the word{i} other{i}") for i in range(500)]
+    spark.createDataFrame(rows, "line_id long, corpus string, text string").write.parquet(f"{data}/corpus_lines.parquet")
+    best = C.top_k_phrases(spark, data, k=1)
+    assert [tuple(r) for r in best.collect()] == [("of the", 500)]
+    assert "hashpartitioning(phrase" not in plan(best)
+
+
+def test_frequent_keys_in_small_groups_and_ties(spark, scratch):
+    group = F.pmod(F.xxhash64("key"), F.lit(GROUPS))
+    keys = spark.range(60_000).select(F.col("id").cast("string").alias("key")).withColumn("group", group)
+    # Groups of one key each, but for 20 groups of two: these are larger than the groups of the keys that come first.
+    sizes = keys.groupBy("group").agg(F.collect_list("key").alias("keys"))
+    pairs = [r["keys"][:2] for r in sizes.filter(F.size("keys") > 1).orderBy("group").limit(20).collect()]
+    single = [r["keys"][0] for r in sizes.filter(F.size("keys") == 1).orderBy("group").limit(30).collect()]
+    counts = {k: 3 for pair in pairs for k in pair} | {k: 4 for k in single[:1]} | {k: 3 for k in single[1:]} | {None: 3}
+    rows = spark.createDataFrame([(k,) for k, n in counts.items() for _ in range(n)], "key string")
+    ranked = sorted(counts.items(), key=lambda x: (-x[1], x[0] is not None, x[0] or ""))
+    for k in (1, 2, 5, len(counts), 1000):
+        found = top_k_frequent(rows, k, "key", f"{scratch}/frequent_keys/{k}").collect()
+        assert [tuple(r) for r in found] == ranked[:k]
+    assert top_k_frequent(rows.limit(0), 3, "key", f"{scratch}/frequent_keys/none").collect() == []
